@@ -35,6 +35,25 @@ def run_defaults() -> RunDefaults:
     return RunDefaults()
 
 
+def ts_literal(value: dt.datetime | str | None):
+    """A timestamp literal read as UTC wall time (naive datetimes are UTC)."""
+    from pyspark.sql import functions as F
+    if value is None:
+        value = run_defaults().now
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp")
+
+
+def date_literal(value: dt.date | str | None):
+    from pyspark.sql import functions as F
+    if value is None:
+        value = run_defaults().today
+    return F.lit(str(value)).cast("date")
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "racefold") -> SparkSession:
     """Build a session with the settings the jobs expect."""
