@@ -119,8 +119,8 @@ def collapse_blanks(c: Column) -> Column:
 
 def html_to_text(html: Column) -> Column:
     """Visible text of a page: no script/style, tags as blanks, blanks collapsed, entities decoded."""
-    s = F.regexp_replace(html, r"(?is)<script\b[^>]*>.*?</script\s*>", " ")
-    s = F.regexp_replace(s, r"(?is)<style\b[^>]*>.*?</style\s*>", " ")
+    s = F.regexp_replace(html, r"(?is)<script\b[^>]*>.*?</script\s*>", "")
+    s = F.regexp_replace(s, r"(?is)<style\b[^>]*>.*?</style\s*>", "")
     s = F.regexp_replace(s, r"<[^>]*>", " ")
     s = collapse_blanks(s)
     return decode_entities(s)
@@ -182,8 +182,8 @@ def sql_decode_entities(expr: str) -> str:
 
 
 def sql_html_to_text(expr: str) -> str:
-    s = f"regexp_replace({expr}, '(?is)<script\\b[^>]*>.*?</script\\s*>', ' ', 'g')"
-    s = f"regexp_replace({s}, '(?is)<style\\b[^>]*>.*?</style\\s*>', ' ', 'g')"
+    s = f"regexp_replace({expr}, '(?is)<script\\b[^>]*>.*?</script\\s*>', '', 'g')"
+    s = f"regexp_replace({s}, '(?is)<style\\b[^>]*>.*?</style\\s*>', '', 'g')"
     s = f"regexp_replace({s}, '<[^>]*>', ' ', 'g')"
     s = f"regexp_replace({s}, '\\s+', ' ', 'g')"
     return sql_decode_entities(s)
