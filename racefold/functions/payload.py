@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    Using a large expression several times inside another would copy it into
+    the plan once per use; binding it keeps the plan small and the work single.
+    """
+    return F.transform(F.array(value), body).getItem(0)
+
+
 def parse(body: Column) -> Column:
     return F.try_parse_json(body)
 
@@ -38,30 +47,34 @@ def is_array(v: Column, path: str = "$") -> Column:
 
 def text(v: Column, path: str) -> Column:
     """Scalar at a path as text (numbers and booleans rendered), null for objects/lists/null."""
-    k = kind(v, path)
-    return F.when(~(k.startswith("OBJECT") | k.startswith("ARRAY") | (k == "VOID")),
-                  F.try_variant_get(v, path, "string"))
+    return let(node(v, path), lambda x: let(F.schema_of_variant(x), lambda k: F.when(
+        ~(k.startswith("OBJECT") | k.startswith("ARRAY") | (k == "VOID")),
+        F.try_variant_get(x, "$", "string"))))
 
 
 def string(v: Column, path: str) -> Column:
     """Value at a path only when it is a JSON string."""
-    return F.when(kind(v, path) == "STRING", F.try_variant_get(v, path, "string"))
+    return let(node(v, path), lambda x: F.when(F.schema_of_variant(x) == "STRING",
+                                              F.try_variant_get(x, "$", "string")))
 
 
 def number(v: Column, path: str, dtype: str = "decimal(20,6)") -> Column:
     """Value at a path only when it is a JSON number."""
-    return F.when(F.coalesce(kind(v, path).rlike(NUMERIC_TYPES), F.lit(False)),
-                  F.try_variant_get(v, path, dtype))
+    return let(node(v, path), lambda x: F.when(
+        F.coalesce(F.schema_of_variant(x).rlike(NUMERIC_TYPES), F.lit(False)),
+        F.try_variant_get(x, "$", dtype)))
 
 
 def boolean(v: Column, path: str) -> Column:
-    return F.when(kind(v, path) == "BOOLEAN", F.try_variant_get(v, path, "boolean"))
+    return let(node(v, path), lambda x: F.when(F.schema_of_variant(x) == "BOOLEAN",
+                                              F.try_variant_get(x, "$", "boolean")))
 
 
 def integer(v: Column, path: str) -> Column:
     """Value at a path only when it is a JSON integer."""
-    return F.when(F.coalesce(kind(v, path).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$"), F.lit(False)),
-                  F.try_variant_get(v, path, "bigint"))
+    return let(node(v, path), lambda x: F.when(
+        F.coalesce(F.schema_of_variant(x).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$"), F.lit(False)),
+        F.try_variant_get(x, "$", "bigint")))
 
 
 def elements(v: Column, path: str) -> Column:
@@ -77,7 +90,8 @@ def cents(amount: Column) -> Column:
 
 def positive_price(*amounts: Column) -> Column:
     """First amount that is greater than zero, rounded to cents; null when none."""
-    return cents(F.coalesce(*[F.when(a > 0, a) for a in amounts]))
+    picks = [let(a, lambda x: F.when(x > 0, x)) for a in amounts]
+    return cents(F.coalesce(*picks))
 
 
 CATALOGUE_FINAL = "$.item.price_range.minimum_price.final_price.value"

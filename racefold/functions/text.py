@@ -92,23 +92,28 @@ def decode_entities(c: Column) -> Column:
     for ent, ch in HTML_ENTITIES:
         out = F.replace(out, F.lit(ent), F.lit(ch))
     # Numeric references: replace each distinct one by its code point.
-    out = F.aggregate(
-        F.array_distinct(F.regexp_extract_all(out, F.lit("&#([0-9]{1,7});"), 1)),
-        out,
-        lambda acc, n: F.replace(acc, F.concat(F.lit("&#"), n, F.lit(";")),
-                                 _code_point_char(F.conv(n, 10, 16))),
-    )
-    out = F.aggregate(
-        F.array_distinct(F.regexp_extract_all(out, F.lit("&#[xX]([0-9a-fA-F]{1,6});"), 1)),
-        out,
-        lambda acc, h: F.replace(
-            F.replace(acc, F.concat(F.lit("&#x"), h, F.lit(";")), _code_point_char(h)),
-            F.concat(F.lit("&#X"), h, F.lit(";")), _code_point_char(h)),
-    )
+    def decimal_refs(s):
+        return F.aggregate(
+            F.array_distinct(F.regexp_extract_all(s, F.lit("&#([0-9]{1,7});"), 1)), s,
+            lambda acc, n: F.replace(acc, F.concat(F.lit("&#"), n, F.lit(";")),
+                                     _code_point_char(F.conv(n, 10, 16))))
+
+    def hex_refs(s):
+        return F.aggregate(
+            F.array_distinct(F.regexp_extract_all(s, F.lit("&#[xX]([0-9a-fA-F]{1,6});"), 1)), s,
+            lambda acc, h: F.replace(
+                F.replace(acc, F.concat(F.lit("&#x"), h, F.lit(";")), _code_point_char(h)),
+                F.concat(F.lit("&#X"), h, F.lit(";")), _code_point_char(h)))
+
+    out = _bind(_bind(out, decimal_refs), hex_refs)
     # '&amp;' last so that '&amp;lt;' stays '&lt;'.
     return F.replace(out, F.lit("&amp;"), F.lit("&"))
 
 
+def _bind(value: Column, body) -> Column:
+    return F.transform(F.array(value), body).getItem(0)
+
+
 def _code_point_char(hex_digits: Column) -> Column:
     return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
 
@@ -130,8 +135,7 @@ def html_title(html: Column) -> Column:
     """Text of the first title element, decoded and trimmed; null when absent or empty."""
     raw = F.regexp_extract(html, r"(?is)<title[^>]*>(.*?)</title\s*>", 1)
     has = html.rlike(r"(?is)<title[^>]*>.*?</title\s*>")
-    t = F.trim(collapse_blanks(decode_entities(raw)))
-    return F.when(has & (F.length(t) > 0), t)
+    return _bind(F.trim(collapse_blanks(decode_entities(raw))), lambda t: F.when(has & (F.length(t) > 0), t))
 
 
 def strip_tags(c: Column) -> Column:

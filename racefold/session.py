@@ -55,11 +55,12 @@ def date_literal(value: dt.date | str | None):
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "racefold") -> SparkSession:
+                  app_name: str = "racefold", driver_memory: str = "8g") -> SparkSession:
     """Build a session with the settings the jobs expect."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
