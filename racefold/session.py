@@ -68,20 +68,56 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
-    return spark
+    return ensure_session(spark)
 
 
 def ensure_session(spark: SparkSession) -> SparkSession:
-    """Make a caller's session fit the jobs: UTC clock and adaptive execution."""
+    """Make a caller's session fit the jobs: UTC clock, adaptive execution, package on executors."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers when it runs from a source checkout.
+
+    The Arrow UDFs and grouped-map functions live in this package, so the
+    workers must be able to import it. An installed package is already on
+    their path; a checkout is zipped once per application and added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    if "site-packages" in here or "dist-packages" in here:
+        _SHIPPED.add(app)
+        return
+    import zipfile
+    folder = tempfile.mkdtemp(prefix="racefold-pkg-")
+    archive = os.path.join(folder, "racefold.zip")
+    root = os.path.dirname(here)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, dirnames, filenames in os.walk(here):
+            dirnames[:] = [d for d in dirnames if d != "__pycache__"]
+            for f in filenames:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
