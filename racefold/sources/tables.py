@@ -39,3 +39,25 @@ class Tables:
         if name in TABLES:
             return read(self.spark, self.base, name)
         raise AttributeError(name)
+
+
+def read_stream(spark: SparkSession, path: str, schema=None, max_files: int | None = None) -> DataFrame:
+    """Read a parquet table as a stream of new files.
+
+    A table stored as a folder of files is streamed from that folder. A table
+    stored as one file is streamed from its parent folder with a file-name
+    filter, since a stream source must be a folder. The schema is taken from
+    the table itself unless given.
+    """
+    ensure_session(spark)
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
