@@ -23,17 +23,26 @@ CARD_MONTHS = (("jan", 1), ("fev", 2), ("mar", 3), ("abr", 4), ("mai", 5), ("jun
                ("ago", 8), ("set", 9), ("out", 10), ("nov", 11), ("dez", 12))
 
 
+# Parse job of each source: (raw payloads, attribute dictionary, gazetteer, run date) -> rows.
+PARSERS = {
+    "dumpfeed": lambda raw, options, gazetteer, today: json_sources.parse_dump_items(raw, today),
+    "ticketline": lambda raw, options, gazetteer, today: html_sources.parse_ticket_pages(raw),
+    "trailpage": lambda raw, options, gazetteer, today: html_sources.parse_series_pages(raw, today),
+    "catalogrun": lambda raw, options, gazetteer, today: json_sources.parse_catalogue(raw, options),
+    "shoprace": lambda raw, options, gazetteer, today: json_sources.parse_shop(raw),
+    "calendarun": lambda raw, options, gazetteer, today: json_sources.parse_calendar_cards(raw, today),
+    "microsite": lambda raw, options, gazetteer, today: html_sources.parse_microsites(raw, gazetteer),
+}
+
+
+def parse_source(source: str, raw: DataFrame, options: DataFrame, gazetteer: DataFrame, today=None) -> DataFrame:
+    """One source's newest payloads parsed into the common row shape."""
+    return PARSERS[source](raw, options, gazetteer, today)
+
+
 def all_sources(raw: DataFrame, options: DataFrame, gazetteer: DataFrame, today=None) -> DataFrame:
     """Every source's newest payloads parsed into the common row shape, invalid rows dropped."""
-    parts = [
-        json_sources.parse_dump_items(raw, today),
-        html_sources.parse_ticket_pages(raw),
-        html_sources.parse_series_pages(raw, today),
-        json_sources.parse_catalogue(raw, options),
-        json_sources.parse_shop(raw),
-        json_sources.parse_calendar_cards(raw, today),
-        html_sources.parse_microsites(raw, gazetteer),
-    ]
+    parts = [parse_source(s, raw, options, gazetteer, today) for s in PARSERS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
