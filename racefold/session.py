@@ -95,15 +95,16 @@ def ship_package(spark: SparkSession) -> None:
 
     The Arrow UDFs and grouped-map functions live in this package, so the
     workers must be able to import it. An installed package is already on
-    their path; a checkout is zipped once per application and added with
-    ``addPyFile``, which Spark distributes to every executor.
+    their path; in a local session a checkout is zipped once per application
+    and added with ``addPyFile``. A cluster deployment ships the package with
+    the job (``--py-files`` or an installed wheel), so nothing is done there.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     here = os.path.dirname(os.path.abspath(__file__))
-    if "site-packages" in here or "dist-packages" in here:
+    if "site-packages" in here or "dist-packages" in here or not sc.master.startswith("local"):
         _SHIPPED.add(app)
         return
     import zipfile
