@@ -112,3 +112,12 @@ def test_change_feed_odd_rows(spark):
         ("a", "price", "95.00", "90.00", t + 4 * h),
     ])
     assert got == want
+
+
+def test_feed_export_round_trip(spark, base_small):
+    from racefold.operators import changes
+    feed = changes.notification_feed_job(spark, base_small)
+    back = changes.feed_export_job(spark, base_small)
+    # a JSON read makes every column nullable; names and types must survive
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in feed.schema]
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, feed.collect()))
