@@ -8,11 +8,13 @@ folded with everything seen before, so late and repeated payloads are
 absorbed by the aggregate itself: a late payload older than the newest one
 can never win the ``max``.
 
-Each micro-batch writes a new snapshot folder named by its batch id: the
-previous snapshot minus the touched listings, plus their new rows. A batch
-that is replayed after a failure rewrites the same folder from the same
-previous snapshot, so a restart neither loses nor double counts anything.
-The final load state joins the snapshot with the stored source records.
+Each micro-batch appends the listings it touched, with their folded values, to
+a log folder named by its batch id; nothing else is rewritten, so a batch costs
+what it touched, not the size of the state. A batch that is replayed after a
+failure overwrites its own folder with the same rows, so a restart neither
+loses nor double counts anything. The current state of a listing is its row
+from the latest committed batch (a grouped ``max_by``, combined map-side), and
+the final load state joins that with the stored source records.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ def _compact(agg: DataFrame) -> DataFrame:
                       content_hash(F.col("newest.body")).alias("raw_hash"), "first_fetch", "last_fetch")
 
 
-# -- versioned snapshots, one folder per micro-batch ---------------------------------
+# -- the log, one folder per micro-batch ----------------------------------------------
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,7 +54,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids whose snapshot folder was written completely."""
+    """Batch ids whose log folder was written completely."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -66,30 +68,30 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest_snapshot(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+    """Each listing's row from the latest committed batch of the log (before ``below`` if given)."""
     ids = [b for b in committed_batches(spark, root) if below is None or b < below]
     if not ids:
         return None
-    return spark.read.parquet(f"{root}/batch={ids[-1]}")
+    log = spark.read.option("basePath", root).parquet(*[f"{root}/batch={b}" for b in ids])
+    cols = ["newest_fetch", "raw_hash", "first_fetch", "last_fetch"]
+    return (log.groupBy(*KEYS).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("s"))
+            .select(*KEYS, *[F.col(f"s.{c}").alias(c) for c in cols]))
 
 
-def _merge_batch(root: str):
+def _append_batch(root: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = _compact(batch)
-        prev = latest_snapshot(spark, root, below=batch_id)
-        snap = touched if prev is None else prev.join(touched.select(*KEYS), KEYS, "left_anti").unionByName(touched)
-        snap.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        _compact(batch).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
     return merge
 
 
-def run_load_state_stream(spark: SparkSession, raw_path: str, snapshot_root: str, checkpoint: str,
+def run_load_state_stream(spark: SparkSession, raw_path: str, log_root: str, checkpoint: str,
                           max_files: int | None = None, available_now: bool = True):
     """Start (or resume) the stream; returns the query handle. ``available_now`` drains what exists."""
     ensure_session(spark)
     stream = read_stream(spark, raw_path, max_files=max_files)
     writer = (listing_aggregates(stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_merge_batch(snapshot_root)))
+              .foreachBatch(_append_batch(log_root)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -122,11 +124,11 @@ def load_state(stored: DataFrame, snapshot: DataFrame | None) -> DataFrame:
 def streaming_load_state_job(spark: SparkSession, base: str, max_files: int | None = None) -> DataFrame:
     """Drain the stored payloads through the stream into fresh folders and return the load state."""
     root = scratch_path(spark, "load-state")
-    q = run_load_state_stream(spark, table_path(base, "raw_payload"), f"{root}/snapshots", f"{root}/checkpoint",
+    q = run_load_state_stream(spark, table_path(base, "raw_payload"), f"{root}/log", f"{root}/checkpoint",
                               max_files=max_files)
     q.awaitTermination()
     return load_state(stored_state(read(spark, base, "source_record")),
-                      latest_snapshot(spark, f"{root}/snapshots"))
+                      latest_snapshot(spark, f"{root}/log"))
 
 
 def batch_load_state(raw: DataFrame, records: DataFrame) -> DataFrame:
