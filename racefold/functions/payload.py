@@ -4,14 +4,39 @@ A body is parsed once with ``try_parse_json`` (malformed text gives null, never
 an error) and fields are read by path. Type tests use ``schema_of_variant`` so
 that "a number", "an object" or "a list" mean what the JSON says, not what a
 cast could make of it.
+
+When the variant is a plain named column, the typed readers are written as
+one SQL expression (``F.expr``) with the same shape as the column-built one.
+Spark parses it in one step on the JVM side, instead of one call per
+expression node, which keeps building the large parse plans quick.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NAMED = re.compile(r"^Column<'([A-Za-z][A-Za-z0-9_]*)'>$")
+_LAMBDA_NAME = re.compile(r"_[0-9]+$")
+
+
+def _column_name(v: Column) -> str | None:
+    """Name of a plain column reference; None for expressions and lambda variables."""
+    m = _NAMED.match(repr(v))
+    if m is None or _LAMBDA_NAME.search(m.group(1)):
+        return None
+    return m.group(1)
+
+
+def _sql_reader(name: str, path: str, body: str) -> Column:
+    """SQL twin of ``let(node(v, path), lambda x: body)``; ``body`` reads the node as ``rf_x``."""
+    p = path.replace("\\", "\\\\").replace("'", "\\'")
+    return F.expr(f"transform(array(try_variant_get(`{name}`, '{p}', 'variant')), rf_x -> {body})[0]")
+
 NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def let(value: Column, body) -> Column:
@@ -47,6 +72,11 @@ def is_array(v: Column, path: str = "$") -> Column:
 
 def text(v: Column, path: str) -> Column:
     """Scalar at a path as text (numbers and booleans rendered), null for objects/lists/null."""
+    name = _column_name(v)
+    if name is not None:
+        return _sql_reader(name, path, (
+            "transform(array(schema_of_variant(rf_x)), rf_k -> CASE WHEN NOT (startswith(rf_k, 'OBJECT') "
+            "OR startswith(rf_k, 'ARRAY') OR rf_k = 'VOID') THEN try_variant_get(rf_x, '$', 'string') END)[0]"))
     return let(node(v, path), lambda x: let(F.schema_of_variant(x), lambda k: F.when(
         ~(k.startswith("OBJECT") | k.startswith("ARRAY") | (k == "VOID")),
         F.try_variant_get(x, "$", "string"))))
@@ -54,26 +84,44 @@ def text(v: Column, path: str) -> Column:
 
 def string(v: Column, path: str) -> Column:
     """Value at a path only when it is a JSON string."""
+    name = _column_name(v)
+    if name is not None:
+        return _sql_reader(name, path,
+                           "CASE WHEN schema_of_variant(rf_x) = 'STRING' THEN try_variant_get(rf_x, '$', 'string') END")
     return let(node(v, path), lambda x: F.when(F.schema_of_variant(x) == "STRING",
                                               F.try_variant_get(x, "$", "string")))
 
 
 def number(v: Column, path: str, dtype: str = "decimal(20,6)") -> Column:
     """Value at a path only when it is a JSON number."""
+    name = _column_name(v)
+    if name is not None:
+        return _sql_reader(name, path, (
+            f"CASE WHEN coalesce(schema_of_variant(rf_x) RLIKE '{NUMERIC_TYPES}', false) "
+            f"THEN try_variant_get(rf_x, '$', '{dtype}') END"))
     return let(node(v, path), lambda x: F.when(
         F.coalesce(F.schema_of_variant(x).rlike(NUMERIC_TYPES), F.lit(False)),
         F.try_variant_get(x, "$", dtype)))
 
 
 def boolean(v: Column, path: str) -> Column:
+    name = _column_name(v)
+    if name is not None:
+        return _sql_reader(name, path,
+                           "CASE WHEN schema_of_variant(rf_x) = 'BOOLEAN' THEN try_variant_get(rf_x, '$', 'boolean') END")
     return let(node(v, path), lambda x: F.when(F.schema_of_variant(x) == "BOOLEAN",
                                               F.try_variant_get(x, "$", "boolean")))
 
 
 def integer(v: Column, path: str) -> Column:
     """Value at a path only when it is a JSON integer."""
+    name = _column_name(v)
+    if name is not None:
+        return _sql_reader(name, path, (
+            f"CASE WHEN coalesce(schema_of_variant(rf_x) RLIKE '{INTEGER_TYPES}', false) "
+            f"THEN try_variant_get(rf_x, '$', 'bigint') END"))
     return let(node(v, path), lambda x: F.when(
-        F.coalesce(F.schema_of_variant(x).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT)$"), F.lit(False)),
+        F.coalesce(F.schema_of_variant(x).rlike(INTEGER_TYPES), F.lit(False)),
         F.try_variant_get(x, "$", "bigint")))
 
 
