@@ -43,3 +43,26 @@ def test_daily_run_writes_a_consistent_version(spark, base_tiny, tmp_path):
     # every parsed source appears in the report with a row count
     parsed = [k for k in report if k[0] == "parse"]
     assert len(parsed) == 7 and all(label == "rows" for _, _, label in parsed)
+
+
+def test_dedup_run_applies_its_merges(spark, base_small):
+    from racefold.plans.dedup import dedup_run
+    from racefold.sources.tables import read
+    names = ("race_event", "race_alias", "source_record", "race_distance", "match_review")
+    out = dedup_run({n: read(spark, base_small, n) for n in names})
+    merged = out["decisions"].filter(F.col("status") == "merged")
+    events = out["race_event"]
+    assert events.count() == events.select("event_id").distinct().count()
+    # an auto-merged pair never leaves both events (a survivor may be absorbed later in a chain)
+    left = (merged.join(events.select(F.col("event_id").alias("event_id_a"), F.lit(1).alias("ka")), "event_id_a", "left")
+            .join(events.select(F.col("event_id").alias("event_id_b"), F.lit(1).alias("kb")), "event_id_b", "left")
+            .select((F.coalesce("ka", F.lit(0)) + F.coalesce("kb", F.lit(0))).alias("kept")))
+    assert left.filter(F.col("kept") == 2).count() == 0
+    # records and aliases never point at an absorbed event
+    ids = events.select("event_id")
+    assert out["source_record"].filter(F.col("event_id").isNotNull()).join(ids, "event_id", "left_anti").count() \
+        == read(spark, base_small, "source_record").filter(F.col("event_id").isNotNull()) \
+        .join(read(spark, base_small, "race_event").select("event_id"), "event_id", "left_anti").count()
+    assert out["race_alias"].join(ids, "event_id", "left_anti").count() \
+        <= read(spark, base_small, "race_alias").join(read(spark, base_small, "race_event").select("event_id"),
+                                                      "event_id", "left_anti").count()
