@@ -63,6 +63,7 @@ def gate(raw: DataFrame, records: DataFrame, versions=None, full: bool = False)
 
 
 def gate_job(spark: SparkSession, base: str, versions=None, full: bool = False) -> DataFrame:
+    """Each listing's newest payload labelled new, changed, reparse or unchanged against the stored records."""
     g = gate(read(spark, base, "raw_payload"), read(spark, base, "source_record"), versions, full)
     return g.select("source", "source_event_id", "fetched_at", "raw_hash", "gate")
 
@@ -146,6 +147,7 @@ def touch_unchanged(raw: DataFrame, records: DataFrame, versions=None) -> DataFr
 
 
 def touch_unchanged_job(spark: SparkSession, base: str) -> DataFrame:
+    """Source records with last_seen_at advanced where the listing's newest payload is unchanged."""
     t = touch_unchanged(read(spark, base, "raw_payload"), read(spark, base, "source_record"))
     return t.select("record_id", "source", "source_event_id", "raw_hash", "parse_version",
                     "first_seen_at", "last_seen_at")
@@ -189,6 +191,7 @@ def upsert_source_records(raw: DataFrame, records: DataFrame, versions=None) ->
 
 
 def upsert_source_records_job(spark: SparkSession, base: str) -> DataFrame:
+    """Source records upserted from each listing's newest payload, first_seen_at kept."""
     u = upsert_source_records(read(spark, base, "raw_payload"), read(spark, base, "source_record"))
     return u.select("source", "source_event_id", "event_id", "source_url", "raw_hash",
                     "parse_version", "first_seen_at", "last_seen_at")

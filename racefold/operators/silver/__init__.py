@@ -50,6 +50,7 @@ def all_sources(raw: DataFrame, options: DataFrame, gazetteer: DataFrame, today=
 
 
 def all_sources_job(spark: SparkSession, base: str, today=None) -> DataFrame:
+    """Every source's newest payloads parsed into the common event-row shape."""
     return all_sources(read(spark, base, "raw_payload"), read(spark, base, "attr_option"),
                        read(spark, base, "place_gazetteer"), today)
 
@@ -114,6 +115,7 @@ def card_blocks(raw: DataFrame, sources=("ticketline", "trailpage", "microsite")
 
 
 def card_blocks_job(spark: SparkSession, base: str) -> DataFrame:
+    """Event cards cut from the text of stored pages."""
     return card_blocks(read(spark, base, "raw_payload"))
 
 
@@ -147,6 +149,7 @@ def fill_from_cards(events: DataFrame, records: DataFrame, cards: DataFrame, sou
 
 
 def fill_from_cards_job(spark: SparkSession, base: str) -> DataFrame:
+    """Events' missing date, city or state filled from the best-matching card."""
     raw = read(spark, base, "raw_payload")
     f = fill_from_cards(read(spark, base, "race_event"), read(spark, base, "source_record"), card_blocks(raw))
     return f.select("event_id", "start_at", "city", "state")
