@@ -67,15 +67,55 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def committed_bases(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids at which a compacted base of the log was written completely."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith("base=")
+                  and fs.exists(st.getPath().suffix("/_SUCCESS")))
+
+
+_STATE_COLS = ["newest_fetch", "raw_hash", "first_fetch", "last_fetch"]
+
+
 def latest_snapshot(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
-    """Each listing's row from the latest committed batch of the log (before ``below`` if given)."""
-    ids = [b for b in committed_batches(spark, root) if below is None or b < below]
+    """Each listing's row from the latest committed batch of the log (before ``below`` if given).
+
+    Reading starts from the newest compacted base, if any, and adds only the
+    batches written after it.
+    """
+    bases = [b for b in committed_bases(spark, root) if below is None or b < below]
+    start = bases[-1] if bases else None
+    ids = [b for b in committed_batches(spark, root)
+           if (below is None or b < below) and (start is None or b > start)]
+    parts = []
+    if start is not None:
+        parts.append(spark.read.parquet(f"{root}/base={start}").select(
+            *KEYS, *_STATE_COLS, F.lit(start).cast("int").alias("batch")))
+    if ids:
+        log = spark.read.option("basePath", root).parquet(*[f"{root}/batch={b}" for b in ids])
+        parts.append(log.select(*KEYS, *_STATE_COLS, F.col("batch").cast("int").alias("batch")))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return (rows.groupBy(*KEYS).agg(F.max_by(F.struct(*_STATE_COLS), F.col("batch")).alias("s"))
+            .select(*KEYS, *[F.col(f"s.{c}").alias(c) for c in _STATE_COLS]))
+
+
+def compact_log(spark: SparkSession, root: str) -> int | None:
+    """Write the current state as a base at the last committed batch; later reads start there.
+
+    Older batch folders are left in place (readers skip them); returns the
+    batch id of the new base, or None when the log is empty.
+    """
+    ids = committed_batches(spark, root)
     if not ids:
         return None
-    log = spark.read.option("basePath", root).parquet(*[f"{root}/batch={b}" for b in ids])
-    cols = ["newest_fetch", "raw_hash", "first_fetch", "last_fetch"]
-    return (log.groupBy(*KEYS).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("s"))
-            .select(*KEYS, *[F.col(f"s.{c}").alias(c) for c in cols]))
+    state = latest_snapshot(spark, root)
+    state.write.mode("overwrite").parquet(f"{root}/base={ids[-1]}")
+    return ids[-1]
 
 
 def _append_batch(root: str):

@@ -61,6 +61,9 @@ def test_streams_survive_a_restart(spark, base_small, tmp_path):
         q2 = cf.run_points_stream(spark, incoming, f"{feed_root}/points", f"{feed_root}/ckpt", max_files=1)
         q1.awaitTermination()
         q2.awaitTermination()
+        if parts:
+            # compact the log between the two runs; reads then start from the base
+            assert ls.compact_log(spark, f"{gate_root}/snap") is not None
         _stage(spark, parts[3:], incoming)
         parts = []
 
