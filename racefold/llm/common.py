@@ -27,7 +27,7 @@ def word_count(text: Column) -> Column:
 
 
 def per_text(df: DataFrame, key: str, text: str, columns: str,
-             start: Callable[[], Callable[[list], list]]) -> DataFrame:
+             start: Callable[[], Callable[[list], list]], slice_rows: int = SLICE_ROWS) -> DataFrame:
     """One row per row of ``df``: its key and what Python code makes of its whole text.
 
     ``start`` runs once per task and returns a function from a list of texts (null: None)
@@ -41,8 +41,8 @@ def per_text(df: DataFrame, key: str, text: str, columns: str,
         arrow = to_arrow_schema(target)
         work = start()
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
+            for at in range(0, batch.num_rows, slice_rows):
+                part = batch.slice(at, slice_rows)
                 made = work(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).cast(arrow.field(0).type)]

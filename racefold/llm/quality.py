@@ -8,6 +8,7 @@ asking what each rule alone costs it, only touches the ledger's bits.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,10 @@ RULES = {
     "few_words": "n_words < 20",
     "repeated_words": "100 * n_repeat_words > 30 * n_words",
     "symbols": "10 * n_symbols > 3 * n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "n_lines >= 4 AND 2 * n_dup_lines > n_lines",
     "word_length": "word_chars > 20 * n_words OR word_chars < 2 * n_words",
     "shouting": "2 * n_upper_words > n_words",
+    "stutter": "10 * n_stutter_words > 3 * n_words",
 }
 
 
@@ -46,7 +48,8 @@ class Policy:
 BASE = Policy("base-1", ("few_words", "repeated_words"))
 STANDARD = Policy("standard-1", tuple(RULES))
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper_words",
+            "n_stutter_words")
 
 
 def repeated_window_words(words: list[bytes], width: int = WINDOW_WORDS) -> int:
@@ -82,7 +85,8 @@ def measure(text: str | None) -> tuple[int, ...]:
     chars = len(joined) - int((np.frombuffer(joined, np.uint8) & 0xC0 == 0x80).sum())
     lines = [line for line in raw.split(b"\n") if line.strip()]
     return (len(words), chars, sum(joined.count(bytes([s])) for s in SYMBOLS), len(lines),
-            len(lines) - len(set(lines)), repeated_window_words(words), sum(w.isupper() and len(w) > 1 for w in words))
+            len(lines) - len(set(lines)), repeated_window_words(words), sum(w.isupper() and len(w) > 1 for w in words),
+            sum(map(eq, words, words[1:])))
 
 
 def rule_ledger(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
