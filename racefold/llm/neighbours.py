@@ -13,20 +13,24 @@ bounded groups.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, FloatType
 
 from racefold.llm.common import key_runs
 from racefold.session import checkpoint_dir
 from racefold.sources.tables import read
 
-LINKS = 12
-GROUP = 48
-BLOCK = 256
+LINKS = 16
+GROUP = 64
+# The graph starts from nearest rows within blocks of so many rows, dealt in so many random ways.
+BLOCK = 2048
+DEALS = 16
 # Rounds stop once fewer than this share of all links change.
-SETTLED = 0.01
-BEAM = 48
+SETTLED = 0.02
+BEAM = 100
 
 
 def _usable(vector: Column) -> Column:
@@ -53,9 +57,23 @@ def _near_in_rows(nodes: np.ndarray, vectors: np.ndarray, floors: np.ndarray | N
     return nodes[rows], nodes[top[keep]], found[keep]
 
 
-def _unit(vectors) -> np.ndarray:
-    rows = np.stack(list(vectors)).astype(np.float32)
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-30)
+def _rows(codes) -> np.ndarray:
+    """Unit vectors from their codes."""
+    return np.frombuffer(b"".join(codes), np.float16).reshape(len(codes), -1).astype(np.float32)
+
+
+@F.pandas_udf(BinaryType())
+def unit_code(vector: pd.Series) -> pd.Series:
+    """A vector of length one in half precision, as bytes: enough to find what is near."""
+    rows = np.stack(list(vector)).astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    return pd.Series([r.tobytes() for r in rows.astype(np.float16)])
+
+
+@F.pandas_udf(FloatType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series(np.einsum("ij,ij->i", _rows(a), _rows(b)))
 
 
 LINK_SCHEMA = "node long, other long, likeness float"
@@ -66,47 +84,42 @@ def _link_batch(parts) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"node": node, "other": other, "likeness": likeness.astype(np.float32)})
 
 
-def first_links(vectors: DataFrame, links: int, rounds: int = 3) -> DataFrame:
+def first_links(nodes: DataFrame, links: int) -> DataFrame:
     """A start for the graph: nearest rows within blocks that random directions put together."""
-    size = len(vectors.select("vector").head()[0])
-    out = None
-    for seed in range(rounds):
-        directions = np.random.default_rng(seed).standard_normal((size, 16)).astype(np.float32)
-
-        @F.pandas_udf("int")
-        def side(vector):
-            signs = np.stack(list(vector)).astype(np.float32) @ directions > 0
-            return vector.map(lambda _: 0).astype("int32") + signs @ (1 << np.arange(15, -1, -1)).astype(np.int32)
-
-        def compare(batches):
-            held: list = []
-            for batch in batches:
-                held.extend(zip(batch.column(0).to_pylist(), batch.column(1).to_numpy(zero_copy_only=False)))
-                parts = []
-                while len(held) >= 2 * BLOCK:
-                    block, held = held[:BLOCK], held[BLOCK:]
-                    parts.append(_near_in_rows(np.array([b[0] for b in block]), _unit(b[1] for b in block), None, links))
-                if parts:
-                    yield _link_batch(parts)
-            if len(held) > 1:
-                yield _link_batch([_near_in_rows(np.array([b[0] for b in held]), _unit(b[1] for b in held), None, links)])
-
-        found = (vectors.withColumn("side", side("vector")).repartitionByRange("side", "node")
-                 .sortWithinPartitions("side", "node").select("node", "vector").mapInArrow(compare, LINK_SCHEMA))
-        out = found if out is None else out.unionByName(found)
-    return _best(out.groupBy("node", "other").agg(F.max("likeness").alias("likeness")), "node", "likeness", "other", links)
-
-
-def neighbour_graph(vectors: DataFrame, links: int = LINKS, settled: float = SETTLED) -> DataFrame:
-    """(node, other, likeness): the nearest nodes of each, from distinct vectors as (node, vector)."""
-    checkpoint_dir(vectors.sparkSession)
-    graph = first_links(vectors, links).checkpoint()
+    @F.pandas_udf("array<int>")
+    def sides(code: pd.Series) -> pd.Series:
+        rows = _rows(code)
+        directions = np.random.default_rng(0).standard_normal((rows.shape[1], DEALS * 16)).astype(np.float32)
+        signs = (rows @ directions > 0).reshape(len(rows), DEALS, 16)
+        return pd.Series(list((signs @ (1 << np.arange(15, -1, -1))).astype(np.int32)))
+
+    def compare(batches):
+        for batch in batches:
+            deal, node, code = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            parts = []
+            for one in np.split(np.arange(len(deal)), np.flatnonzero(deal[1:] != deal[:-1]) + 1):
+                for rows in np.array_split(one, -(-len(one) // BLOCK)):
+                    if len(rows) > 1:
+                        parts.append(_near_in_rows(node[rows], _rows(code[rows]), None, links // 2))
+            if parts:
+                yield _link_batch(parts)
+
+    found = (nodes.select("node", "code", F.posexplode(sides("code")).alias("deal", "side"))
+             .repartitionByRange("deal", "side", "node").sortWithinPartitions("deal", "side", "node")
+             .select("deal", "node", "code").mapInArrow(compare, LINK_SCHEMA))
+    return _best(found.groupBy("node", "other").agg(F.max("likeness").alias("likeness")), "node", "likeness", "other", links)
+
+
+def neighbour_graph(nodes: DataFrame, links: int = LINKS, settled: float = SETTLED) -> DataFrame:
+    """(node, other, likeness): the nearest nodes of each, from distinct vectors as (node, code)."""
+    checkpoint_dir(nodes.sparkSession)
+    graph = first_links(nodes, links).checkpoint()
 
     def introduce(batches):
         parts, rows = [], 0
-        for _, _, node, floor, vector in key_runs(batches, 2):
+        for _, _, node, floor, code in key_runs(batches, 2):
             if len(node) > 1:
-                parts.append(_near_in_rows(node, _unit(vector), floor, links))
+                parts.append(_near_in_rows(node, _rows(code), floor, links))
                 rows += len(parts[-1][0])
             if rows > 50_000:
                 yield _link_batch(parts)
@@ -115,14 +128,14 @@ def neighbour_graph(vectors: DataFrame, links: int = LINKS, settled: float = SET
             yield _link_batch(parts)
 
     while True:
-        # Each node hosts itself and all nodes linked to or from it, in groups of bounded size.
+        # Each node hosts all nodes linked to or from it, in groups of bounded size.
         floors = graph.groupBy("node").agg(F.when(F.count(F.lit(1)) >= links, F.min("likeness")).otherwise(-1.5).cast("float").alias("floor"))
         linked = graph.select(F.col("node").alias("host"), F.col("other").alias("node")).union(
             graph.select(F.col("other").alias("host"), "node")).distinct()
         groups = linked.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP).cast("int").alias("groups"))
         guests = (linked.join(groups, "host").select("host", F.pmod(F.xxhash64("node"), F.col("groups")).cast("int").alias("part"), "node")
-                  .join(vectors.join(floors, "node", "left"), "node")
-                  .select("host", "part", "node", F.coalesce("floor", F.lit(-1.5).cast("float")).alias("floor"), "vector"))
+                  .join(nodes.select("node", "code").join(floors, "node", "left"), "node")
+                  .select("host", "part", "node", F.coalesce("floor", F.lit(-1.5).cast("float")).alias("floor"), "code"))
         met = guests.repartition("host", "part").sortWithinPartitions("host", "part").mapInArrow(introduce, LINK_SCHEMA)
         merged = (graph.withColumn("old", F.lit(1)).unionByName(met.withColumn("old", F.lit(0)))
                   .groupBy("node", "other").agg(F.max("likeness").alias("likeness"), F.max("old").alias("old")))
@@ -139,21 +152,26 @@ def cosine(a: Column, b: Column) -> Column:
     return dot(a, b) / (F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
 
 
-def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
-    """(query, node, score): the best nodes found for each query, given as (query, start, vector).
+def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+    """(query, node, likeness): the best nodes found for each query, given as (query, start, code).
 
     ``start`` is the node where the walk begins. All queries take a step together; the walk
     ends when no query gains a node.
     """
-    asked = queries.select("query", F.col("vector").alias("_wanted"))
-    found = queries.select("query", F.col("start").alias("node")).join(asked, "query").join(vectors, "node").select(
-        "query", "node", cosine("_wanted", "vector").alias("score"), F.lit(True).alias("fresh")).checkpoint()
+    asked = queries.select("query", F.col("code").alias("wanted"))
+    codes = nodes.select("node", "code")
+
+    def scored(pairs: DataFrame) -> DataFrame:
+        return pairs.join(codes, "node").join(asked, "query").select(
+            "query", "node", likeness("wanted", "code").alias("likeness"), F.lit(True).alias("fresh"))
+
+    found = scored(queries.select("query", F.col("start").alias("node"))).checkpoint()
     while True:
         steps = (found.filter("fresh").select("query", "node").join(graph.select("node", "other"), "node")
-                 .select("query", F.col("other").alias("node")).distinct().join(found.select("query", "node"), ["query", "node"], "left_anti"))
-        scored = steps.join(vectors, "node").join(asked, "query").select(
-            "query", "node", cosine("_wanted", "vector").alias("score"), F.lit(True).alias("fresh"))
-        grown = _best(found.withColumn("fresh", F.lit(False)).unionByName(scored), "query", "score", "node", beam).checkpoint()
+                 .select("query", F.col("other").alias("node")).distinct()
+                 .join(found.select("query", "node"), ["query", "node"], "left_anti"))
+        grown = _best(found.withColumn("fresh", F.lit(False)).unionByName(scored(steps)),
+                      "query", "likeness", "node", beam).checkpoint()
         if not grown.filter("fresh").limit(1).count():
             return grown.drop("fresh")
         found = grown
@@ -168,18 +186,18 @@ def nearest_vectors(df: DataFrame, queries: Column, key: str = "vec_id", vector:
     """
     checkpoint_dir(df.sparkSession)
     rows = df.select(F.col(key).alias("id"), F.col(vector).alias("vector")).filter(F.col(key).isNotNull() & _usable(F.col(vector)))
-    nodes = rows.groupBy("vector").agg(F.min("id").alias("node")).select("node", "vector").checkpoint()
-    if nodes.limit(2).count() < 2:
-        graph = df.sparkSession.createDataFrame([], LINK_SCHEMA)
-    else:
-        graph = neighbour_graph(nodes)
+    nodes = rows.groupBy("vector").agg(F.min("id").alias("node")).select("node", "vector", unit_code("vector").alias("code")).checkpoint()
     placed = rows.join(nodes, "vector").select("id", "node").checkpoint()
     # Of equal vectors only the least k + 1 ids can be among a query's nearest.
     members = _best(placed.withColumn("_even", F.lit(0)), "node", "_even", "id", k + 1).drop("_even")
-    asked = (placed.filter(queries).select(F.col("id").alias("query"), F.col("node").alias("start")))
-    starts = asked.select(F.col("start").alias("query"), "start").distinct().join(nodes.withColumnRenamed("node", "start"), "start")
-    found = search_graph(graph, nodes, starts).withColumnRenamed("query", "start")
-    listed = (_best(found, "start", "score", "node", k + 1).join(members, "node")
+    asked = placed.filter(queries).select(F.col("id").alias("query"), F.col("node").alias("start"))
+    starts = asked.select("start").distinct().join(nodes.withColumnRenamed("node", "start"), "start")
+    found = search_graph(neighbour_graph(nodes), nodes, starts.withColumn("query", F.col("start")))
+    # Half precision finds the nearest; the original vectors rank them.
+    exact = (_best(found, "query", "likeness", "node", 4 * (k + 1)).select(F.col("query").alias("start"), "node")
+             .join(nodes.select("node", "vector"), "node").join(starts.select("start", F.col("vector").alias("wanted")), "start")
+             .select("start", "node", cosine("wanted", "vector").alias("score")))
+    listed = (_best(exact, "start", "score", "node", k + 1).join(members, "node")
               .join(asked, "start").filter("id <> query"))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return (listed.withColumn("rank", rank).filter(F.col("rank") <= k)
