@@ -29,7 +29,7 @@ LEAST_WORDS = 50
 LEAST_SIMILARITY = 0.8
 # Cost of a word between two ties, against the worth SEED_WORDS of a tie.
 GAP_COST = 0.08
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -194,7 +194,9 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("doc IS NOT NULL AND text IS NOT NULL")
     sown = texts.mapInArrow(_seed_rows, "seed long, doc long, place int")
     firsts = (sown.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"))
-              .filter("last > first.doc").select("seed", F.col("first.doc").alias("other"), F.col("first.place").alias("there")))
+              .filter("last > first.doc").select("seed", F.col("first.doc").alias("other"), F.col("first.place").alias("there"))
+              # Read back from storage, the join deals out both sides anew and can split a seed that very many documents have.
+              .checkpoint())
     ties = sown.join(firsts, "seed").filter("doc > other").select("other", "doc", "place", "there")
     chains = (ties.repartition("other", "doc").sortWithinPartitions("other", "doc")
               .mapInArrow(_chain_rows, "doc long, other long, here array<int>, there array<int>")).checkpoint()
