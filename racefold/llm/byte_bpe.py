@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -25,9 +26,11 @@ from racefold.sources.tables import read
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-# Words a worker remembers before it starts afresh, and texts it looks at together.
-KNOWN_WORDS = 500_000
-TEXTS_AT_ONCE = 512
+# Words a worker remembers at most, how many of them it keeps when it reaches that number, and
+# texts it looks at together. The words met first are mostly the common ones, and they stay.
+KNOWN_WORDS = 240_000
+KEPT_WORDS = 80_000
+TEXTS_AT_ONCE = 256
 
 # One round contracts the leftmost pair of least rank in every word. Tokens know their follower,
 # so that a round is joins alone.
@@ -96,7 +99,7 @@ class ByteBpe:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
                   if t[:i] in ranks and t[i:] in ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._table("merges", dict(zip("l r id".split(), np.array(merges, np.int32).T)))
         self._table("vocabulary", {"id": np.array(list(ranks.values()), np.int32), "hex": [t.hex() for t in ranks]})
         self.ranks = ranks
@@ -142,7 +145,7 @@ class ByteBpe:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; a null text has none."""
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), KEPT_WORDS))
         cut = [self._chunks(t or "") for t in texts]
         found = [list(map(self.known.get, chunks)) for chunks in cut]
         fresh = {c for chunks, ids in zip(cut, found) if None in ids for c, i in zip(chunks, ids) if i is None}
