@@ -26,6 +26,8 @@ FOLD_TO = (
 FOLD_PAIRS = (("Æ", "AE"), ("æ", "ae"), ("Œ", "OE"), ("œ", "oe"), ("ß", "ss"),
               ("Þ", "Th"), ("þ", "th"))
 assert len(FOLD_FROM) == len(FOLD_TO)
+# Accents written as marks of their own have no counterpart, so that they are removed.
+FOLD_FROM += "".join(map(chr, range(0x300, 0x370)))
 
 # Generic words left out of name keys (whole tokens only).
 NAME_STOP_WORDS = ("corrida", "run", "running", "de", "da", "do", "e", "a", "o", "the")
@@ -94,13 +96,13 @@ def decode_entities(c: Column) -> Column:
     # Numeric references: replace each distinct one by its code point.
     def decimal_refs(s):
         return F.aggregate(
-            F.array_distinct(F.regexp_extract_all(s, F.lit("&#([0-9]{1,7});"), 1)), s,
+            F.array_distinct(F.regexp_extract_all(s, F.lit("&#([0-9]+);"), 1)), s,
             lambda acc, n: F.replace(acc, F.concat(F.lit("&#"), n, F.lit(";")),
                                      _code_point_char(F.conv(n, 10, 16))))
 
     def hex_refs(s):
         return F.aggregate(
-            F.array_distinct(F.regexp_extract_all(s, F.lit("&#[xX]([0-9a-fA-F]{1,6});"), 1)), s,
+            F.array_distinct(F.regexp_extract_all(s, F.lit("&#[xX]([0-9a-fA-F]+);"), 1)), s,
             lambda acc, h: F.replace(
                 F.replace(acc, F.concat(F.lit("&#x"), h, F.lit(";")), _code_point_char(h)),
                 F.concat(F.lit("&#X"), h, F.lit(";")), _code_point_char(h)))
@@ -115,7 +117,11 @@ def _bind(value: Column, body) -> Column:
 
 
 def _code_point_char(hex_digits: Column) -> Column:
-    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+    """The character of a code point; U+FFFD where there is none."""
+    number = F.conv(hex_digits, 16, 10).cast("long")
+    valid = (number > 0) & (number <= 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    digits = F.when(valid, F.right(F.concat(F.lit("00000000"), hex_digits), F.lit(8))).otherwise(F.lit("0000FFFD"))
+    return F.decode(F.unhex(digits), "UTF-32")
 
 
 def collapse_blanks(c: Column) -> Column:

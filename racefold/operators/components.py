@@ -5,8 +5,8 @@ node (a grouped min, combined map-side), then lets every node adopt its label's
 label. Labels only decrease and stay inside the component, so the fixed point
 labels every node with the least node of its component. Each round's labels are
 checkpointed to the shared checkpoint folder, which cuts the lineage and lets a
-lost executor recompute one round instead of all of them. A round cap fails
-loudly instead of looping.
+lost executor recompute one round instead of all of them. Rounds go on until no
+label changes.
 """
 
 from __future__ import annotations
@@ -16,11 +16,8 @@ from pyspark.sql import functions as F
 
 from racefold.session import checkpoint_dir
 
-MAX_ROUNDS = 64
 
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of the edges; component = least node id."""
     checkpoint_dir(edges.sparkSession)
     e = (edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull())
@@ -29,7 +26,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             .unionByName(e.select(F.col("b").alias("u"), F.col("a").alias("v")))).checkpoint()
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component")) \
         .withColumnRenamed("u", "node").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         sent = both.join(labels.withColumnRenamed("node", "u"), "u").select(
             F.col("v").alias("node"), "component")
         lowered = labels.unionByName(sent).groupBy("node").agg(F.min("component").alias("component"))
@@ -42,4 +39,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")

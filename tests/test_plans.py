@@ -66,3 +66,24 @@ def test_dedup_run_applies_its_merges(spark, base_small):
     assert out["race_alias"].join(ids, "event_id", "left_anti").count() \
         <= read(spark, base_small, "race_alias").join(read(spark, base_small, "race_event").select("event_id"),
                                                       "event_id", "left_anti").count()
+
+
+def test_second_run_starts_from_the_first(spark, base_tiny, tmp_path):
+    root = str(tmp_path / "run")
+    first = {(r["section"], r["item"], r["label"]): r["value"] for r in daily_run(spark, base_tiny, root).collect()}
+    one = {n: spark.read.parquet(f"{root}/gold/v1/{n}").collect() for n in ("race_distance", "race_alias", "source_record")}
+    assert first[("run", "version", "written")] == 1
+    assert all(r["record_id"] is not None for r in one["source_record"])
+    assert all(r["distance_id"] is not None for r in one["race_distance"])
+    assert len({r["distance_id"] for r in one["race_distance"]}) == len(one["race_distance"])
+    second = {(r["section"], r["item"], r["label"]): r["value"] for r in daily_run(spark, base_tiny, root).collect()}
+    assert second[("run", "version", "written")] == 2
+    # only listings that no parser takes for an event are still unknown
+    parsed = sum(v for (section, _, _), v in second.items() if section == "parse")
+    assert parsed == 0
+    two = {n: spark.read.parquet(f"{root}/gold/v2/{n}").collect() for n in one}
+    km = lambda rows: {(r["event_id"], r["label"]): r["distance_km"] for r in rows}
+    assert km(one["race_distance"]) == km(two["race_distance"])
+    assert len(one["race_alias"]) == len(two["race_alias"]) > 0
+    events = gold.read_current(spark, f"{root}/gold", "race_event")
+    assert events.filter("organizer_id IS NOT NULL").count() > 0
