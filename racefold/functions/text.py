@@ -26,8 +26,8 @@ FOLD_TO = (
 FOLD_PAIRS = (("Æ", "AE"), ("æ", "ae"), ("Œ", "OE"), ("œ", "oe"), ("ß", "ss"),
               ("Þ", "Th"), ("þ", "th"))
 assert len(FOLD_FROM) == len(FOLD_TO)
-# Accents written as marks of their own have no counterpart, so that they are removed.
-FOLD_FROM += "".join(map(chr, range(0x300, 0x370)))
+# Accents written as marks of their own are removed.
+COMBINING_MARKS = "".join(map(chr, range(0x300, 0x370)))
 
 # Generic words left out of name keys (whole tokens only).
 NAME_STOP_WORDS = ("corrida", "run", "running", "de", "da", "do", "e", "a", "o", "the")
@@ -54,7 +54,7 @@ def _lit_array(values) -> Column:
 
 def fold_ascii(c: Column) -> Column:
     """Replace accented Latin letters by plain ASCII letters; other characters stay."""
-    out = F.translate(c, FOLD_FROM, FOLD_TO)
+    out = F.translate(c, FOLD_FROM + COMBINING_MARKS, FOLD_TO)
     for src, dst in FOLD_PAIRS:
         out = F.replace(out, F.lit(src), F.lit(dst))
     return out
@@ -157,7 +157,7 @@ def _sql_str(s: str) -> str:
 
 
 def sql_fold(expr: str) -> str:
-    out = f"translate({expr}, {_sql_str(FOLD_FROM)}, {_sql_str(FOLD_TO)})"
+    out = f"translate({expr}, {_sql_str(FOLD_FROM + COMBINING_MARKS)}, {_sql_str(FOLD_TO)})"
     for src, dst in FOLD_PAIRS:
         out = f"replace({out}, {_sql_str(src)}, {_sql_str(dst)})"
     return out
