@@ -14,7 +14,7 @@ from racefold.session import ensure_session
 TABLES = (
     "raw_payload", "race_event", "source_record", "race_distance", "race_alias",
     "match_review", "review_verdict", "race_change", "organizer", "place_gazetteer",
-    "geo_cache", "attr_option",
+    "geo_cache", "attr_option", "site_page", "source_run",
 )
 
 
