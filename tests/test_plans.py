@@ -87,3 +87,12 @@ def test_second_run_starts_from_the_first(spark, base_tiny, tmp_path):
     assert len(one["race_alias"]) == len(two["race_alias"]) > 0
     events = gold.read_current(spark, f"{root}/gold", "race_event")
     assert events.filter("organizer_id IS NOT NULL").count() > 0
+
+
+def test_place_names_of_many_words_are_found(spark):
+    from racefold.operators.silver.places import vote_places
+    city = "Vila Nova de Santo Antonio do Alto Rio"
+    places = spark.createDataFrame([(1, city, "SP", "BR"), (2, "Natal", "RN", "BR")], "place_id long, city string, state string, country string")
+    pages = spark.createDataFrame([("a", None, "Corrida", f"Largada em {city}, venha")],
+                                  "source_event_id string, source_url string, name string, text string")
+    assert [(r.city, r.state) for r in vote_places(pages, places).collect()] == [(city, "SP")]
