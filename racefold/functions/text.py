@@ -7,6 +7,8 @@ rule in SQL; the twins are used as independent checks of the Spark jobs.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,20 +34,15 @@ COMBINING_MARKS = "".join(map(chr, range(0x300, 0x370)))
 # Generic words left out of name keys (whole tokens only).
 NAME_STOP_WORDS = ("corrida", "run", "running", "de", "da", "do", "e", "a", "o", "the")
 
-# Named HTML entities decoded by the HTML rules, with their characters.
-HTML_ENTITIES = (
-    ("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
-    ("&ndash;", "–"), ("&mdash;", "—"), ("&hellip;", "…"), ("&laquo;", "«"),
-    ("&raquo;", "»"), ("&ordf;", "ª"), ("&ordm;", "º"), ("&deg;", "°"),
-    ("&aacute;", "á"), ("&agrave;", "à"), ("&acirc;", "â"), ("&atilde;", "ã"),
-    ("&eacute;", "é"), ("&ecirc;", "ê"), ("&iacute;", "í"), ("&oacute;", "ó"),
-    ("&ocirc;", "ô"), ("&otilde;", "õ"), ("&uacute;", "ú"), ("&uuml;", "ü"),
-    ("&ccedil;", "ç"), ("&ntilde;", "ñ"),
-    ("&Aacute;", "Á"), ("&Agrave;", "À"), ("&Acirc;", "Â"), ("&Atilde;", "Ã"),
-    ("&Eacute;", "É"), ("&Ecirc;", "Ê"), ("&Iacute;", "Í"), ("&Oacute;", "Ó"),
-    ("&Ocirc;", "Ô"), ("&Otilde;", "Õ"), ("&Uacute;", "Ú"), ("&Uuml;", "Ü"),
-    ("&Ccedil;", "Ç"), ("&Ntilde;", "Ñ"),
-)
+# Every named HTML entity but "amp" as one text, each name between the marks U+0001 and U+0002
+# and followed by its characters.
+NAMED_ENTITIES = "".join(f"\x01{name[:-1]}\x02{chars}" for name, chars in sorted(html5.items())
+                         if name.endswith(";") and name != "amp;") + "\x01"
+# The entities that listings use, for the SQL statements.
+LISTING_ENTITIES = tuple((f"&{name};", html5[name + ";"]) for name in """
+    nbsp lt gt quot apos ndash mdash hellip laquo raquo ordf ordm deg aacute agrave acirc atilde eacute ecirc iacute
+    oacute ocirc otilde uacute uuml ccedil ntilde Aacute Agrave Acirc Atilde Eacute Ecirc Iacute Oacute Ocirc Otilde
+    Uacute Uuml Ccedil Ntilde rsquo lsquo rdquo ldquo copy reg euro middot bull""".split())
 
 
 def _lit_array(values) -> Column:
@@ -90,9 +87,14 @@ def search_text(name: Column, city: Column, state: Column) -> Column:
 
 def decode_entities(c: Column) -> Column:
     """Decode named, decimal and hexadecimal HTML character references."""
-    out = c
-    for ent, ch in HTML_ENTITIES:
-        out = F.replace(out, F.lit(ent), F.lit(ch))
+    def named_refs(s):
+        def decoded(acc, name):
+            key = F.concat(F.lit("\x01"), name, F.lit("\x02"))
+            chars = F.call_function("substring_index", F.call_function("substring_index", F.lit(NAMED_ENTITIES), key, F.lit(-1)), F.lit("\x01"), F.lit(1))
+            return F.when(F.contains(F.lit(NAMED_ENTITIES), key),
+                          F.replace(acc, F.concat(F.lit("&"), name, F.lit(";")), chars)).otherwise(acc)
+        return F.aggregate(F.array_distinct(F.regexp_extract_all(s, F.lit("&([A-Za-z][A-Za-z0-9]*);"), 1)), s, decoded)
+
     # Numeric references: replace each distinct one by its code point.
     def decimal_refs(s):
         return F.aggregate(
@@ -107,7 +109,7 @@ def decode_entities(c: Column) -> Column:
                 F.replace(acc, F.concat(F.lit("&#x"), h, F.lit(";")), _code_point_char(h)),
                 F.concat(F.lit("&#X"), h, F.lit(";")), _code_point_char(h)))
 
-    out = _bind(_bind(out, decimal_refs), hex_refs)
+    out = _bind(_bind(_bind(c, named_refs), decimal_refs), hex_refs)
     # '&amp;' last so that '&amp;lt;' stays '&lt;'.
     return F.replace(out, F.lit("&amp;"), F.lit("&"))
 
@@ -125,7 +127,7 @@ def _code_point_char(hex_digits: Column) -> Column:
 
 
 def collapse_blanks(c: Column) -> Column:
-    return F.regexp_replace(c, r"\s+", " ")
+    return F.regexp_replace(c, r"[\s\u00a0]+", " ")
 
 
 def html_to_text(html: Column) -> Column:
@@ -133,7 +135,7 @@ def html_to_text(html: Column) -> Column:
     s = F.regexp_replace(html, r"(?is)<script\b[^>]*>.*?</script\s*>", "")
     s = F.regexp_replace(s, r"(?is)<style\b[^>]*>.*?</style\s*>", "")
     s = F.regexp_replace(s, r"<[^>]*>", " ")
-    s = collapse_blanks(s)
+    s = F.regexp_replace(s, r"\s+", " ")
     return decode_entities(s)
 
 
@@ -186,7 +188,7 @@ def sql_search_text(name: str, city: str, state: str) -> str:
 
 def sql_decode_entities(expr: str) -> str:
     out = expr
-    for ent, ch in HTML_ENTITIES:
+    for ent, ch in LISTING_ENTITIES:
         out = f"replace({out}, {_sql_str(ent)}, {_sql_str(ch)})"
     return f"replace({out}, '&amp;', '&')"
 

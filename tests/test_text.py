@@ -19,6 +19,11 @@ def test_numeric_references(spark):
     assert spark.range(1).select(tx.decode_entities(F.lit(text))).first()[0] == "AB" + "�" * 4
 
 
+def test_named_references(spark):
+    text = "&rsquo;&copy;&euro;&auml;&nbsp;&lt;&amp;lt;&nosuch;&Aacute;&aacute;&amp;"
+    assert spark.range(1).select(tx.decode_entities(F.lit(text))).first()[0] == "’©€ä\u00a0<&lt;&nosuch;Áá&"
+
+
 def test_country_stands_before_the_events_path(spark):
     df = spark.createDataFrame([("/uy/eventos/91.json",), ("/eventos/91.json",)], "p string")
     assert [r[0] for r in df.select(F.regexp_extract("p", COUNTRY_IN_PATH, 1)).collect()] == ["uy", ""]
