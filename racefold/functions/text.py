@@ -34,15 +34,11 @@ COMBINING_MARKS = "".join(map(chr, range(0x300, 0x370)))
 # Generic words left out of name keys (whole tokens only).
 NAME_STOP_WORDS = ("corrida", "run", "running", "de", "da", "do", "e", "a", "o", "the")
 
-# Every named HTML entity but "amp" as one text, each name between the marks U+0001 and U+0002
-# and followed by its characters.
-NAMED_ENTITIES = "".join(f"\x01{name[:-1]}\x02{chars}" for name, chars in sorted(html5.items())
-                         if name.endswith(";") and name != "amp;") + "\x01"
-# The entities that listings use, for the SQL statements.
+# Named HTML entities that are decoded, with their characters.
 LISTING_ENTITIES = tuple((f"&{name};", html5[name + ";"]) for name in """
     nbsp lt gt quot apos ndash mdash hellip laquo raquo ordf ordm deg aacute agrave acirc atilde eacute ecirc iacute
     oacute ocirc otilde uacute uuml ccedil ntilde Aacute Agrave Acirc Atilde Eacute Ecirc Iacute Oacute Ocirc Otilde
-    Uacute Uuml Ccedil Ntilde rsquo lsquo rdquo ldquo copy reg euro middot bull""".split())
+    Uacute Uuml Ccedil Ntilde rsquo lsquo rdquo ldquo copy reg euro middot bull auml""".split())
 
 
 def _lit_array(values) -> Column:
@@ -87,14 +83,9 @@ def search_text(name: Column, city: Column, state: Column) -> Column:
 
 def decode_entities(c: Column) -> Column:
     """Decode named, decimal and hexadecimal HTML character references."""
-    def named_refs(s):
-        def decoded(acc, name):
-            key = F.concat(F.lit("\x01"), name, F.lit("\x02"))
-            chars = F.call_function("substring_index", F.call_function("substring_index", F.lit(NAMED_ENTITIES), key, F.lit(-1)), F.lit("\x01"), F.lit(1))
-            return F.when(F.contains(F.lit(NAMED_ENTITIES), key),
-                          F.replace(acc, F.concat(F.lit("&"), name, F.lit(";")), chars)).otherwise(acc)
-        return F.aggregate(F.array_distinct(F.regexp_extract_all(s, F.lit("&([A-Za-z][A-Za-z0-9]*);"), 1)), s, decoded)
-
+    out = c
+    for ent, ch in LISTING_ENTITIES:
+        out = F.replace(out, F.lit(ent), F.lit(ch))
     # Numeric references: replace each distinct one by its code point.
     def decimal_refs(s):
         return F.aggregate(
@@ -109,7 +100,7 @@ def decode_entities(c: Column) -> Column:
                 F.replace(acc, F.concat(F.lit("&#x"), h, F.lit(";")), _code_point_char(h)),
                 F.concat(F.lit("&#X"), h, F.lit(";")), _code_point_char(h)))
 
-    out = _bind(_bind(_bind(c, named_refs), decimal_refs), hex_refs)
+    out = _bind(_bind(out, decimal_refs), hex_refs)
     # '&amp;' last so that '&amp;lt;' stays '&lt;'.
     return F.replace(out, F.lit("&amp;"), F.lit("&"))
 
