@@ -1,10 +1,10 @@
 """Passages that repeat across documents, word for word or nearly.
 
-Every document is sampled for seeds, short runs of words chosen so that any longer run gives
-the same seeds wherever it stands. A seed met in several documents ties each of them to the
+Every run of five words is a seed. A seed met in several documents ties each of them to the
 first, so a passage that many documents share costs one tie per document, not one per pair.
-The ties of two documents are chained in order, gaps costing by their length; a Fenwick tree
-finds each tie's best predecessor. Chains are then aligned word by word.
+Neighbouring ties of two documents make up runs, which are chained in order, gaps costing by
+their length; a Fenwick tree finds each run's best predecessor. Along a chain the texts are
+then matched word by word, and the passages are read off the matched words.
 """
 
 from __future__ import annotations
@@ -23,12 +23,14 @@ from racefold.session import checkpoint_dir
 from racefold.sources.tables import read
 
 SEED_WORDS = 5
-# Of every so many neighbouring seeds at least one is kept.
-SEED_WINDOW = 12
 LEAST_WORDS = 50
 LEAST_SIMILARITY = 0.8
-# Cost of a word between two ties, against the worth SEED_WORDS of a tie.
+# Tied words from which on two stretches are compared word by word.
+LEAST_TIED = 8
+# Cost of a word between two ties, against the worth of a tied word.
 GAP_COST = 0.08
+# Words beyond the outer ties that are compared.
+MARGIN = 60
 KNOWN_WORDS = 200_000
 WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -41,19 +43,14 @@ def word_numbers(text: str | None, known: dict[bytes, int]) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
-def seeds(numbers: np.ndarray, width: int = SEED_WORDS, window: int = SEED_WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Chosen runs of ``width`` words as (hash, first word): the least hash of every ``window`` neighbours."""
-    runs = len(numbers) - width + 1
-    if runs < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+def seeds(numbers: np.ndarray, width: int = SEED_WORDS) -> np.ndarray:
+    """Hashes of all runs of ``width`` words, by first word."""
+    runs = max(0, len(numbers) - width + 1)
     mixed = np.zeros(runs, np.uint64)
-    for i in range(width):
+    for i in range(width if runs else 0):
         mixed = (mixed ^ numbers[i:i + runs]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    window = min(window, runs)
-    places = np.unique(np.arange(runs - window + 1)
-                       + np.lib.stride_tricks.sliding_window_view(mixed, window).argmin(axis=1))
-    return mixed[places].view(np.int64), places.astype(np.int32)
+    return mixed.view(np.int64)
 
 
 def _seed_rows(batches):
@@ -63,8 +60,8 @@ def _seed_rows(batches):
         for doc, text in zip(docs, batch.column(1).to_pylist()):
             if len(known) > KNOWN_WORDS:
                 known.clear()
-            hashes, places = seeds(word_numbers(text, known))
-            found.append((np.full(len(hashes), doc, np.int64), hashes, places))
+            hashes = seeds(word_numbers(text, known))
+            found.append((np.full(len(hashes), doc, np.int64), hashes, np.arange(len(hashes), dtype=np.int32)))
             if sum(len(f[0]) for f in found[-64:]) > 1 << 17 or len(found) >= 256:
                 yield _seed_batch(found)
                 found = []
@@ -77,7 +74,7 @@ def _seed_batch(found) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"seed": seed, "doc": doc, "place": place})
 
 
-def best_chains(a: np.ndarray, b: np.ndarray, worth: float = SEED_WORDS, cost: float = GAP_COST) -> list[np.ndarray]:
+def best_chains(a: np.ndarray, b: np.ndarray, worth: float | np.ndarray = SEED_WORDS, cost: float = GAP_COST) -> list[np.ndarray]:
     """Chains of ties between places ``a`` and ``b`` of two texts, as lists of tie numbers, both sides rising.
 
     A tie's score is its worth plus that of its best predecessor less the cost of the words
@@ -88,7 +85,7 @@ def best_chains(a: np.ndarray, b: np.ndarray, worth: float = SEED_WORDS, cost: f
     ranks = np.unique(b, return_inverse=True)[1] + 1
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (int(ranks.max()) + 1)
     score, before = np.zeros(len(a)), np.full(len(a), -1)
-    sides, rank_of = (a + b).tolist(), ranks.tolist()
+    sides, rank_of, worths = (a + b).tolist(), ranks.tolist(), np.broadcast_to(worth, len(a)).tolist()
     for i in order.tolist():
         best, at = (-np.inf, -1), rank_of[i] - 1
         while at > 0:
@@ -96,7 +93,7 @@ def best_chains(a: np.ndarray, b: np.ndarray, worth: float = SEED_WORDS, cost: f
                 best = tree[at]
             at &= at - 1
         gain = best[0] - cost * sides[i]
-        score[i] = worth + max(0.0, gain)
+        score[i] = worths[i] + max(0.0, gain)
         if gain > 0:
             before[i] = best[1]
         entry, at = (score[i] + cost * sides[i], i), rank_of[i]
@@ -111,22 +108,35 @@ def best_chains(a: np.ndarray, b: np.ndarray, worth: float = SEED_WORDS, cost: f
             used[i] = True
             chain.append(i)
             i = int(before[i])
-        if len(chain) > 1:
+        if chain:
             chains.append(np.array(chain[::-1]))
     return chains
 
 
+def tied_runs(a: np.ndarray, b: np.ndarray, width: np.ndarray | int = SEED_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of words that ties between places ``a`` and ``b`` make up together: (start in a, start in b, words)."""
+    order = np.lexsort((a, a - b))
+    a, b, ends = a[order], b[order], (a + width)[order]
+    # Within one offset between the texts, a run goes on while the next tie starts inside it.
+    apart = (a - b)[1:] != (a - b)[:-1]
+    far = np.maximum.accumulate(ends + (np.r_[0, np.cumsum(apart)] << 32)) & 0xFFFFFFFF
+    starts = np.flatnonzero(np.r_[True, apart | (a[1:] > far[:-1])])
+    return a[starts], b[starts], far[np.r_[starts[1:], len(a)] - 1] - a[starts]
+
+
 def _chain_rows(batches):
-    """One row per chain long enough to matter: (doc, other, its ties as two lists of places)."""
-    shortest = LEAST_WORDS - 2 * SEED_WINDOW - SEED_WORDS
+    """One row per chain with ties enough to matter: (doc, other, starts of its runs in both, their words)."""
     rows: list[tuple] = []
     for other, doc, place, first in key_runs(batches, 2):
-        if len(place) < 2 or int(place.max() - place.min()) < shortest:
+        if int(place.max() - place.min()) < LEAST_TIED - SEED_WORDS:
             continue
-        a, b = place.astype(np.int64), first.astype(np.int64)
-        for chain in best_chains(a, b):
-            if a[chain[-1]] - a[chain[0]] >= shortest:
-                rows.append((int(doc[0]), int(other[0]), a[chain].tolist(), b[chain].tolist()))
+        a, b, size = tied_runs(place.astype(np.int64), first.astype(np.int64))
+        for chain in best_chains(a, b, size):
+            here, there, long = a[chain], b[chain], size[chain]
+            gaps = np.maximum(here[1:] - here[:-1], there[1:] - there[:-1]) - long[:-1]
+            for part in np.split(np.arange(len(chain)), np.flatnonzero(gaps > LEAST_WORDS) + 1):
+                if long[part].sum() >= LEAST_TIED:
+                    rows.append((int(doc[0]), int(other[0]), here[part].tolist(), there[part].tolist(), long[part].tolist()))
         if len(rows) > 1000:
             yield _chain_batch(rows)
             rows = []
@@ -135,51 +145,82 @@ def _chain_rows(batches):
 
 
 def _chain_batch(rows) -> pa.RecordBatch:
-    doc, other, here, there = zip(*rows)
-    return pa.RecordBatch.from_pydict({"doc": pa.array(doc, pa.int64()), "other": pa.array(other, pa.int64()),
-                                       "here": pa.array(here, pa.list_(pa.int32())), "there": pa.array(there, pa.list_(pa.int32()))})
+    doc, other, *lists = zip(*rows)
+    return pa.RecordBatch.from_pydict({"doc": pa.array(doc, pa.int64()), "other": pa.array(other, pa.int64())}
+                                      | {name: pa.array(x, pa.list_(pa.int32())) for name, x in zip(("here", "there", "long"), lists)})
 
 
-def _shared(a: np.ndarray, b: np.ndarray) -> int:
-    """Words two short stretches have in common, in order."""
+def _in_order(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words that two short stretches have in common, in order."""
     if len(a) == len(b):
-        same = int((a == b).sum())
-        if same >= len(a) - 1:
-            return same
-    row = np.zeros(len(b) + 1, np.int64)
-    for word in a:
-        met = np.where(b == word, row[:-1] + 1, row[1:])
-        row[1:] = np.maximum.accumulate(met)
-    return int(row[-1])
-
-
-def _reach(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two stretches go on alike from their start: (words, of which equal), a differing word costing four."""
+        same = np.flatnonzero(a == b)
+        if len(same) >= LEAST_SIMILARITY * len(a) - 1:
+            return same, same
+    table = np.zeros((len(a) + 1, len(b) + 1), np.int64)
+    for i, word in enumerate(a):
+        table[i + 1, 1:] = np.maximum.accumulate(np.where(b == word, table[i, :-1] + 1, table[i, 1:]))
+    found, i, j = [], len(a), len(b)
+    while table[i, j]:
+        if table[i - 1, j] == table[i, j]:
+            i -= 1
+        elif table[i, j - 1] == table[i, j]:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            found.append((i, j))
+    return tuple(np.array(found[::-1], np.int64).reshape(-1, 2).T)
+
+
+def _ahead(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Places of equal words as far as two stretches go on alike from their start.
+
+    A differing word costs two equal ones: alike texts go on over it, unlike ones soon end.
+    """
     length = min(len(a), len(b))
     same = a[:length] == b[:length]
-    if not length:
-        return 0, 0
-    gain = np.cumsum(np.where(same, 1, -4))
-    end = int(gain.argmax()) + 1 if gain.max() > 0 else 0
-    return end, int(same[:end].sum())
+    gain = np.cumsum(np.where(same, 1, -2))
+    return np.flatnonzero(same[:int(gain.argmax()) + 1]) if length and gain.max() > 0 else np.zeros(0, np.int64)
+
+
+def matched_words(a: np.ndarray, b: np.ndarray, here, there, long) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words that two texts have in common along a chain of runs, rising in both."""
+    back = _ahead(a[:here[0]][::-1], b[:there[0]][::-1])[::-1]
+    parts = [(here[0] - 1 - back, there[0] - 1 - back)]
+    i, j = here[0], there[0]
+    for x, y, n in zip(here, there, long):
+        over = max(i - x, j - y, 0)
+        if over >= n:
+            continue
+        x, y, n = x + over, y + over, n - over
+        if x > i and y > j:
+            between = _in_order(a[i:x], b[j:y])
+            parts.append((i + between[0], j + between[1]))
+        parts.append((np.arange(x, x + n), np.arange(y, y + n)))
+        i, j = x + n, y + n
+    ahead = _ahead(a[i:], b[j:])
+    parts.append((i + ahead, j + ahead))
+    return tuple(np.concatenate(side) for side in zip(*parts))
 
 
-def align(a: np.ndarray, b: np.ndarray, here: np.ndarray, there: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Align two texts along a chain: (start, end) in each, and the words in common.
+def alike_parts(i: np.ndarray, j: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """Passages long and alike enough among matched words: (start, end) in each text, and the words in common.
 
-    Between ties the words are matched in order; beyond the outer ties the texts are followed
-    as long as they stay alike.
+    The one with most words in common comes first, then those in what is left on both sides.
     """
-    first, last = (int(here[0]), int(there[0])), (int(here[-1]), int(there[-1]))
-    back, common = _reach(a[:first[0]][::-1], b[:first[1]][::-1])
-    ahead, more = _reach(a[last[0]:], b[last[1]:])
-    common += more
-    if last[0] - first[0] == last[1] - first[1] and (a[first[0]:last[0]] == b[first[1]:last[1]]).all():
-        common += last[0] - first[0]
-    else:
-        for i, j, k, m in zip(here, here[1:], there, there[1:]):
-            common += _shared(a[i:j], b[k:m])
-    return first[0] - back, last[0] + ahead, first[1] - back, last[1] + ahead, common
+    found, left = [], [(0, len(i))]
+    while left:
+        low, high = left.pop()
+        for size in range(high - low, int(LEAST_SIMILARITY * LEAST_WORDS) - 1, -1):
+            first, last = slice(low, high - size + 1), slice(low + size - 1, high)
+            here, there = i[last] - i[first] + 1, j[last] - j[first] + 1
+            fits = (here >= LEAST_WORDS) & (size >= LEAST_SIMILARITY * np.maximum(here, there) - 1e-9)
+            if fits.any():
+                at = low + int(fits.argmax())
+                end = at + size
+                found.append((int(i[at]), int(i[end - 1]) + 1, int(j[at]), int(j[end - 1]) + 1, size))
+                left += [(low, at), (end, high)]
+                break
+    return found
 
 
 def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -199,44 +240,44 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
               .checkpoint())
     ties = sown.join(firsts, "seed").filter("doc > other").select("other", "doc", "place", "there")
     chains = (ties.repartition("other", "doc").sortWithinPartitions("other", "doc")
-              .mapInArrow(_chain_rows, "doc long, other long, here array<int>, there array<int>")).checkpoint()
+              .mapInArrow(_chain_rows, "doc long, other long, here array<int>, there array<int>, long array<int>")).checkpoint()
 
     # Cut from each text the words around its chains, then bring both sides of a chain together.
-    margin = 2 * (SEED_WINDOW + SEED_WORDS)
     named = chains.withColumn("chain", F.monotonically_increasing_id())
     spans = named.select("chain", F.explode(F.array(
-        F.struct(F.col("doc"), F.col("here").alias("places"), F.lit(0).alias("side")),
-        F.struct(F.col("other").alias("doc"), F.col("there").alias("places"), F.lit(1).alias("side")))).alias("s")).select(
-            "chain", "s.doc", "s.side", F.greatest(F.element_at("s.places", 1) - margin, F.lit(0)).alias("start"),
-            (F.element_at("s.places", -1) + margin).alias("end"))
+        F.struct(F.col("doc"), F.col("here").alias("places"), "long", F.lit(0).alias("side")),
+        F.struct(F.col("other").alias("doc"), F.col("there").alias("places"), "long", F.lit(1).alias("side")))).alias("s")).select(
+            "chain", "s.doc", "s.side", F.greatest(F.element_at("s.places", 1) - MARGIN, F.lit(0)).alias("start"),
+            (F.element_at("s.places", -1) + F.element_at("s.long", -1) + MARGIN).alias("end"))
 
-    @F.pandas_udf("array<long>")
+    # Half of a word's number is enough to compare it with few others.
+    @F.pandas_udf("array<int>")
     def cut(text: pd.Series, start: pd.Series, end: pd.Series) -> pd.Series:
         known: dict[bytes, int] = {}
         made, numbers, last = [], None, None
         for t, a, b in zip(text, start, end):
             if numbers is None or t is not last and t != last:
-                numbers, last = word_numbers(t, known).view(np.int64), t
+                numbers, last = word_numbers(t, known).astype(np.uint32).view(np.int32), t
             made.append(numbers[a:b])
         return pd.Series(made)
 
     words = spans.join(texts, "doc").select("chain", "side", "start", cut("text", "start", "end").alias("words"))
     sides = [words.filter(F.col("side") == s).select("chain", F.col("start").alias(f"start{s}"), F.col("words").alias(f"words{s}")) for s in (0, 1)]
 
-    @F.pandas_udf("start int, end int, other_start int, other_end int, common int")
-    def aligned(a: pd.Series, b: pd.Series, here: pd.Series, there: pd.Series, at: pd.Series, other_at: pd.Series) -> pd.DataFrame:
+    @F.pandas_udf("array<struct<start:int,end:int,other_start:int,other_end:int,common:int>>")
+    def aligned(a: pd.Series, b: pd.Series, here: pd.Series, there: pd.Series, long: pd.Series, at: pd.Series, other_at: pd.Series) -> pd.Series:
         out = []
-        for x, y, h, t, i, j in zip(a, b, here, there, at, other_at):
-            s, e, os, oe, common = align(x, y, h - i, t - j)
-            out.append((s + i, e + i, os + j, oe + j, common))
-        return pd.DataFrame(out, columns=["start", "end", "other_start", "other_end", "common"])
+        for x, y, h, t, n, i, j in zip(a, b, here, there, long, at, other_at):
+            places, others = matched_words(x, y, h - i, t - j, n)
+            out.append([dict(zip(("start", "end", "other_start", "other_end", "common"), p)) for p in alike_parts(places + i, others + j)])
+        return pd.Series(out)
 
     paired = named.join(sides[0], "chain").join(sides[1], "chain").select(
-        "doc", "other", aligned("words0", "words1", "here", "there", "start0", "start1").alias("p")).select("doc", "other", "p.*")
+        "doc", "other", F.explode(aligned("words0", "words1", "here", "there", "long", "start0", "start1")).alias("p")).select("doc", "other", "p.*")
     longest = F.greatest(F.col("end") - F.col("start"), F.col("other_end") - F.col("other_start"))
-    return (paired.withColumn("similarity", F.col("common") / longest)
-            .filter((F.col("end") - F.col("start") >= LEAST_WORDS) & (F.col("similarity") >= LEAST_SIMILARITY))
-            .select(F.col("doc").alias(key), "start", "end", "other", "other_start", "other_end", "similarity"))
+    # Two chains can lead to the same passage.
+    return paired.distinct().select(F.col("doc").alias(key), "start", "end", "other", "other_start", "other_end",
+                                    (F.col("common") / longest).alias("similarity"))
 
 
 def without_words(text: str, starts: list[int], ends: list[int]) -> str:

@@ -164,6 +164,26 @@ def test_passages(spark, documents):
     assert passages.repeated_passages(empty(spark)).count() == 0
 
 
+def test_edited_passages(spark):
+    """Every document pair shares one passage of 80 words, in which the later one has other words at random places."""
+    rng = random.Random(5)
+    rows, alike = [], [0.8, 0.85, 0.9, 0.95]
+    for n in range(200):
+        passage = words(rng, 80, 20000).split()
+        edited = list(passage)
+        for at in rng.sample(range(80), round(80 * (1 - alike[n % 4]))):
+            edited[at] = "other" + str(at)
+        rows += [(2 * n, " ".join([words(rng, 40, 20000), *passage, words(rng, 40, 20000)])),
+                 (2 * n + 1, " ".join([words(rng, 70, 20000), *edited, words(rng, 40, 20000)]))]
+    got = {}
+    for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r["other"] == r["doc_id"] - 1 and r["similarity"] >= 0.8 and 68 <= r["start"] < r["end"] <= 152
+        got[r["doc_id"]] = r["end"] - r["start"]
+    for i in range(4):
+        found = [got.get(2 * n + 1, 0) for n in range(i, 200, 4)]
+        assert sum(f >= 50 for f in found) >= 48 and sum(found) >= 0.88 * 80 * 50
+
+
 def test_chains_reach_the_best_score():
     rng = np.random.default_rng(0)
     for _ in range(50):
