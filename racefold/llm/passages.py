@@ -2,6 +2,8 @@
 
 Every run of five words is a seed. A seed met in several documents ties each of them to the
 first, so a passage that many documents share costs one tie per document, not one per pair.
+Parts of a passage may have different first documents. So runs of fifty words are tied to their
+first document as well, which finds every exact passage however common its parts are.
 Neighbouring ties of two documents make up runs, which are chained in order, gaps costing by
 their length; a Fenwick tree finds each run's best predecessor. Along a chain the texts are
 then matched word by word, and the passages are read off the matched words.
@@ -18,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racefold.llm.common import key_runs
+from racefold.llm.common import SLICE_ROWS, key_runs
 from racefold.session import checkpoint_dir
 from racefold.sources.tables import read
 
@@ -74,6 +76,51 @@ def _seed_batch(found) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"seed": seed, "doc": doc, "place": place})
 
 
+def _long_rows(batches):
+    """All runs of LEAST_WORDS words as (anchor, doc, place, runs): neighbours with one anchor share a row.
+
+    A run's anchor is the least seed in it, so equal runs have equal anchors wherever they stand.
+    """
+    known: dict[bytes, int] = {}
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            part, found = batch.slice(at, SLICE_ROWS), []
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                numbers = word_numbers(text, known)
+                if len(numbers) < LEAST_WORDS:
+                    continue
+                short, long = seeds(numbers), seeds(numbers, LEAST_WORDS)
+                anchors = np.arange(len(long)) + np.lib.stride_tricks.sliding_window_view(short, LEAST_WORDS - SEED_WORDS + 1).argmin(axis=1)
+                starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
+                found.append((short[anchors[starts]], np.full(len(starts), doc, np.int64), starts.astype(np.int32),
+                              np.diff(np.r_[starts, len(long)]), long))
+            if found:
+                anchor, docs, place, sizes, runs = (np.concatenate(c) for c in zip(*found))
+                offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
+                yield pa.RecordBatch.from_pydict({"anchor": anchor, "doc": docs, "place": place,
+                                                  "runs": pa.ListArray.from_arrays(offsets, pa.array(runs))})
+
+
+def shared_long_runs(texts: DataFrame) -> DataFrame:
+    """(seed, doc, place) of the runs of LEAST_WORDS words whose anchor stands in several documents."""
+    sown = texts.mapInArrow(_long_rows, "anchor long, doc long, place int, runs array<long>")
+    shared = sown.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("last > first").select("anchor")
+    return (sown.join(shared, "anchor", "left_semi").select("doc", "place", "runs").checkpoint()
+            .select("doc", "place", F.posexplode("runs").alias("on", "seed"))
+            .select("seed", "doc", (F.col("place") + F.col("on")).alias("place")))
+
+
+def ties_to_first(sown: DataFrame, width: int) -> DataFrame:
+    """(other, doc, place, there, width): each seed of a document with the first document that has it."""
+    firsts = (sown.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"))
+              .filter("last > first.doc").select("seed", F.col("first.doc").alias("other"), F.col("first.place").alias("there"))
+              # Read back from storage, the join deals out both sides anew and can split a seed that very many documents have.
+              .checkpoint())
+    return sown.join(firsts, "seed").filter("doc > other").select("other", "doc", "place", "there", F.lit(width).alias("width"))
+
+
 def best_chains(a: np.ndarray, b: np.ndarray, worth: float | np.ndarray = SEED_WORDS, cost: float = GAP_COST) -> list[np.ndarray]:
     """Chains of ties between places ``a`` and ``b`` of two texts, as lists of tie numbers, both sides rising.
 
@@ -127,10 +174,10 @@ def tied_runs(a: np.ndarray, b: np.ndarray, width: np.ndarray | int = SEED_WORDS
 def _chain_rows(batches):
     """One row per chain with ties enough to matter: (doc, other, starts of its runs in both, their words)."""
     rows: list[tuple] = []
-    for other, doc, place, first in key_runs(batches, 2):
-        if int(place.max() - place.min()) < LEAST_TIED - SEED_WORDS:
+    for other, doc, place, first, width in key_runs(batches, 2):
+        if int((place + width).max() - place.min()) < LEAST_TIED:
             continue
-        a, b, size = tied_runs(place.astype(np.int64), first.astype(np.int64))
+        a, b, size = tied_runs(place.astype(np.int64), first.astype(np.int64), width)
         for chain in best_chains(a, b, size):
             here, there, long = a[chain], b[chain], size[chain]
             gaps = np.maximum(here[1:] - here[:-1], there[1:] - there[:-1]) - long[:-1]
@@ -234,11 +281,7 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     checkpoint_dir(df.sparkSession)
     texts = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("doc IS NOT NULL AND text IS NOT NULL")
     sown = texts.mapInArrow(_seed_rows, "seed long, doc long, place int")
-    firsts = (sown.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"))
-              .filter("last > first.doc").select("seed", F.col("first.doc").alias("other"), F.col("first.place").alias("there"))
-              # Read back from storage, the join deals out both sides anew and can split a seed that very many documents have.
-              .checkpoint())
-    ties = sown.join(firsts, "seed").filter("doc > other").select("other", "doc", "place", "there")
+    ties = ties_to_first(sown, SEED_WORDS).union(ties_to_first(shared_long_runs(texts), LEAST_WORDS))
     chains = (ties.repartition("other", "doc").sortWithinPartitions("other", "doc")
               .mapInArrow(_chain_rows, "doc long, other long, here array<int>, there array<int>, long array<int>")).checkpoint()
 

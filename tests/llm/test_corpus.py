@@ -184,6 +184,20 @@ def test_edited_passages(spark):
         assert sum(f >= 50 for f in found) >= 48 and sum(found) >= 0.88 * 80 * 50
 
 
+def test_passages_of_common_parts(spark):
+    """Two documents share 60 words, every short run of which stands in an earlier document too."""
+    rng = random.Random(6)
+    rows = []
+    for n in range(0, 100, 10):
+        passage = words(rng, 60, 20000).split()
+        parts = [" ".join([words(rng, 30, 20000), *passage[at:at + 16], words(rng, 30, 20000)]) for at in range(0, 50, 8)]
+        whole = [" ".join([words(rng, 30, 20000), *passage, words(rng, 30, 20000)]) for _ in range(2)]
+        rows += [(n + i, text) for i, text in enumerate(parts + whole)]
+    got = {(r["doc_id"], r["other"], r["start"], r["end"])
+           for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(n + 8, n + 7, 30, 90) for n in range(0, 100, 10)}
+
+
 def test_chains_reach_the_best_score():
     rng = np.random.default_rng(0)
     for _ in range(50):
