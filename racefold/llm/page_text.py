@@ -37,6 +37,8 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement advertisements adverts ba
     comments consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
     notices pagination popup promo promoted related replies share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split())
+# Share of a page's text that the container of its article holds at least.
+NEARLY_ALL = 0.9
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -60,10 +62,13 @@ def _pieces(page: str) -> Iterator[tuple[str, str, str]]:
 def page_blocks(page: str) -> list[tuple[str, str, int]]:
     """(container path, text, characters inside links) per block of text outside menus, notices and the like.
 
-    White space in a block is one space. Unclosed elements end with the one around them.
+    White space in a block is one space. Unclosed elements end with the one around them. An
+    element named like a sidebar or the like counts as text if hardly any text is outside such ones.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
-    blocks: list[tuple[str, str, int]] = []
+    # With each element and block go the numbers of the elements around it that are named like that.
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
+    blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
+    named = 0
     said: list[str] = []
     linked = 0
 
@@ -71,7 +76,7 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(said)).split())
         if text:
-            blocks.append((stack[-1][1], text, linked))
+            blocks.append((stack[-1][1], text, linked, stack[-1][3]))
         said.clear()
         linked = 0
 
@@ -104,22 +109,58 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
         names = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
         words = {w.lower() for w in WORDS.findall(names)}
         inside = any(s[0] in ("article", "main") for s in stack)
-        skip = (stack[-1][2] or name in RAW or name in ASIDE or name == "header" and not inside
-                or name not in ("html", "body", "article", "main") and bool(words & ASIDE_WORDS))
+        skip = stack[-1][2] or name in RAW or name in ASIDE or name == "header" and not inside
+        around = stack[-1][3]
+        if name not in ("html", "body", "article", "main") and words & ASIDE_WORDS:
+            named += 1
+            around += (named,)
         path = stack[-1][1]
         if name in CONTAINER:
             path += "/" + name + "".join("." + w for w in sorted(re.sub(r"\d+", "", names).split()))
-        stack.append((name, path, skip))
+        stack.append((name, path, skip, around))
     flush()
-    return blocks
+    return _without_asides(blocks)
+
+
+def _without_asides(blocks: list[tuple[str, str, int, tuple[int, ...]]]) -> list[tuple[str, str, int]]:
+    """Blocks outside elements named like a sidebar, except where such an element wraps nearly all text."""
+    wrappers: set[int] = set()
+    while True:
+        held: dict[int, int] = {}
+        for _, text, linked, around in blocks:
+            outermost = next((n for n in around if n not in wrappers), 0)
+            held[outermost] = held.get(outermost, 0) + len(text) - 2 * linked
+        plain = max(0, held.pop(0, 0))
+        most = max(held, key=held.__getitem__, default=0)
+        if not most or held[most] * (1 - NEARLY_ALL) <= plain:
+            return [block[:3] for block in blocks if wrappers.issuperset(block[3])]
+        wrappers.add(most)
 
 
 def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
-    """Path of the container with most text of its own, links counting against it."""
-    scores: dict[str, int] = {}
+    """Path of the smallest container with nearly all text, links counting against it.
+
+    Text directly beside it, such as a heading or a lead, belongs to it, and so do other
+    sections: then the container around both is taken, but none outside an article.
+    """
+    own: dict[str, int] = {}
     for path, text, linked in blocks:
-        scores[path] = scores.get(path, 0) + len(text) - 2 * linked
-    return max(scores, key=lambda p: (scores[p], p)) if scores else None
+        own[path] = own.get(path, 0) + len(text) - 2 * linked
+    if not own:
+        return None
+    scores: dict[str, int] = {}
+    for path, score in own.items():
+        steps = path.split("/")
+        for depth in range(1, len(steps) + 1):
+            around = "/".join(steps[:depth])
+            scores[around] = scores.get(around, 0) + max(0, score)
+    best = max((p for p in scores if scores[p] >= NEARLY_ALL * scores[""]), key=lambda p: (p.count("/"), scores[p], p))
+    around = best
+    while around and not re.match(r"(article|main)\b", around.rpartition("/")[2]):
+        part, around = around.rpartition("/")[2], around.rpartition("/")[0]
+        if own.get(around, 0) > 0 or re.match(r"section\b", part) or re.match(r"(article|main)\b", around.rpartition("/")[2]):
+            best = around
+    return best
 
 
 def main_text(page: str | None, agreed: str | None) -> str:

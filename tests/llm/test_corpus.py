@@ -265,6 +265,18 @@ def test_page_text(spark):
     assert got[9] == got[10] == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<article><section class=intro><p>{a}</section><section class=history><p>{b}</section></article>",
+    "<div class=page><h1>{a}</h1><div class=body><p>{b}</div></div>",
+    "<div class='content with-sidebar'><p>{a}<p>{b}<div class=sidebar>aside</div></div>"])
+def test_page_text_is_whole(page):
+    """Pages made up for the test: an article in sections, a heading beside its text, a wrapper named for its sidebar."""
+    a, b = "Heading of it", "text " * 60 + "end"
+    page = "<body><nav><a href=/>menu</a></nav>" + page.format(a=a, b=b) + "<div class=comments>first!</div></body>"
+    agreed = page_text.best_container(page_text.page_blocks(page))
+    assert page_text.main_text(page, agreed) == a + "\n" + b
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Texts and the marker word are made up for the test."""
     rng = random.Random(2)
