@@ -18,15 +18,19 @@ from racefold.sources.tables import table_path
 def passing_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that fail no quality rule."""
     ensure_session(spark)
-    kept = quality.rule_ledger(docs).filter(quality.passes(quality.STANDARD)).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return quality.rule_ledger(rows, "row").filter(quality.passes(quality.STANDARD)).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of every near-duplicate group."""
+    """The document with the least id of every near-duplicate group; one without an id only where none has one."""
     ensure_session(spark)
-    kept = simhash.near_duplicates(docs).filter("doc_id = component").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    # Ids can be null or repeated. Stored files are read in the same parts each time, so a row keeps its number.
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = simhash.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("component").agg(least.alias("least")).select(F.col("least._row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from racefold.llm import (byte_bpe, curve_shards, neighbours, page_text, passages, preferences, quality, simhash,
                           source_mix, toxicity)
 from racefold.llm.common import numbered, word_count
@@ -198,6 +199,18 @@ def test_passages_of_common_parts(spark):
     assert got == {(n + 8, n + 7, 30, 90) for n in range(0, 100, 10)}
 
 
+def test_stages_keep_rows_with_null_and_repeated_ids(spark, monkeypatch, tmp_path):
+    rng = random.Random(8)
+    first, second, third = (words(rng, 200) for _ in range(3))
+    path = str(tmp_path / "documents")
+    spark.createDataFrame([(None, first), (5, second), (5, second), (None, third), (7, third)], "doc_id long, text string").write.parquet(path)
+    docs = spark.read.parquet(path)
+    monkeypatch.setattr(quality, "passes", lambda policy: F.lit(True))
+    assert corpus_pipeline.passing_quality(spark, docs, "").count() == 5
+    left = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted((r["text"], r["doc_id"] or 0) for r in left) == sorted([(first, 0), (second, 5), (third, 7)])
+
+
 def test_chains_reach_the_best_score():
     rng = np.random.default_rng(0)
     for _ in range(50):
