@@ -31,6 +31,8 @@ DEALS = 16
 # Rounds stop once fewer than this share of all links change.
 SETTLED = 0.02
 BEAM = 100
+# Up to so many nodes DEALS and BEAM are enough; beyond, both grow with the square root of the number.
+SMALL = 10_000
 
 
 def _usable(vector: Column) -> Column:
@@ -84,13 +86,18 @@ def _link_batch(parts) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"node": node, "other": other, "likeness": likeness.astype(np.float32)})
 
 
-def first_links(nodes: DataFrame, links: int) -> DataFrame:
+def growth(nodes: int) -> float:
+    """How many times the deals and the beam of a small graph one of so many nodes needs."""
+    return max(1.0, nodes / SMALL) ** 0.5
+
+
+def first_links(nodes: DataFrame, links: int, deals: int = DEALS) -> DataFrame:
     """A start for the graph: nearest rows within blocks that random directions put together."""
     @F.pandas_udf("array<int>")
     def sides(code: pd.Series) -> pd.Series:
         rows = _rows(code)
-        directions = np.random.default_rng(0).standard_normal((rows.shape[1], DEALS * 16)).astype(np.float32)
-        signs = (rows @ directions > 0).reshape(len(rows), DEALS, 16)
+        directions = np.random.default_rng(0).standard_normal((rows.shape[1], deals * 16)).astype(np.float32)
+        signs = (rows @ directions > 0).reshape(len(rows), deals, 16)
         return pd.Series(list((signs @ (1 << np.arange(15, -1, -1))).astype(np.int32)))
 
     def compare(batches):
@@ -110,10 +117,10 @@ def first_links(nodes: DataFrame, links: int) -> DataFrame:
     return _best(found.groupBy("node", "other").agg(F.max("likeness").alias("likeness")), "node", "likeness", "other", links)
 
 
-def neighbour_graph(nodes: DataFrame, links: int = LINKS, settled: float = SETTLED) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, links: int = LINKS, settled: float = SETTLED, deals: int = DEALS) -> DataFrame:
     """(node, other, likeness): the nearest nodes of each, from distinct vectors as (node, code)."""
     checkpoint_dir(nodes.sparkSession)
-    graph = first_links(nodes, links).checkpoint()
+    graph = first_links(nodes, links, deals).checkpoint()
 
     def introduce(batches):
         parts, rows = [], 0
@@ -192,7 +199,9 @@ def nearest_vectors(df: DataFrame, queries: Column, key: str = "vec_id", vector:
     members = _best(placed.withColumn("_even", F.lit(0)), "node", "_even", "id", k + 1).drop("_even")
     asked = placed.filter(queries).select(F.col("id").alias("query"), F.col("node").alias("start"))
     starts = asked.select("start").distinct().join(nodes.withColumnRenamed("node", "start"), "start")
-    found = search_graph(neighbour_graph(nodes), nodes, starts.withColumn("query", F.col("start")))
+    more = growth(nodes.count())
+    graph = neighbour_graph(nodes, deals=round(DEALS * more))
+    found = search_graph(graph, nodes, starts.withColumn("query", F.col("start")), round(BEAM * more))
     # Half precision finds the nearest; the original vectors rank them.
     exact = (_best(found, "query", "likeness", "node", 4 * (k + 1)).select(F.col("query").alias("start"), "node")
              .join(nodes.select("node", "vector"), "node").join(starts.select("start", F.col("vector").alias("wanted")), "start")

@@ -303,6 +303,10 @@ def test_toxicity_on_held_out_texts(spark):
     assert 0 < toxicity.score_texts(texts, nothing).first()["score"] < 0.3
 
 
+def test_larger_graphs_start_from_more_comparisons():
+    assert neighbours.growth(100) == neighbours.growth(10_000) == 1 and neighbours.growth(160_000) == 4
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((400, 8)).astype(np.float32)
