@@ -1,13 +1,27 @@
-"""Row comparison between a Spark result and a DuckDB result."""
+"""The tables as DuckDB views, and row comparison between a Spark result and a DuckDB result."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
+import os
 
+import duckdb
 from pyspark.sql import Row
 
+from racefold.sources.tables import TABLES, table_path
+
+
+def duck_for(base: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        p = table_path(base, t)
+        if os.path.exists(p):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    return con
+
 
 def norm(v):
     if v is None:

@@ -1,11 +1,9 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from racefold.session import build_session
-from racefold.sources.tables import TABLES, table_path
 
 
 def data_root() -> str:
@@ -38,13 +36,3 @@ def base_tiny() -> str:
 @pytest.fixture(scope="session")
 def base_odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(base: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        p = table_path(base, t)
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con

@@ -7,8 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same
-from conftest import duck_for
+from compare import assert_same, duck_for
 from racefold.sources.tables import read
 from racefold.streaming import change_feed as cf
 from racefold.streaming import load_state as ls
