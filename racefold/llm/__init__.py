@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training, as Spark jobs.
 
-Each module holds one operation and a ``..._job(spark, base)`` that applies it to a whole
+Each module holds one operation, most with a ``..._job(spark, base)`` that applies it to a whole
 table of the base folder:
 
 - ``preferences``: preference pairs as one prompt and two masked completions
@@ -12,6 +12,9 @@ table of the base folder:
 - ``curve_shards``: shards along a Hilbert curve, for file pruning on several columns
 - ``quality``: quality rules as a ledger of bits, and policies over it
 - ``simhash``: near-duplicate groups by fingerprints that differ in few bits
+- ``personal_data``: e-mail, IP, card and phone numbers by rules and a tagger of word shapes
+- ``conversation_repair``: the cheapest edits that make user and assistant take turns
+- ``spelling_variants``: words one character away from a more frequent one
 - ``source_mix``: how much of each source a training mix takes
 
 Nothing else in the library imports this package.
