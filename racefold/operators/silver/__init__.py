@@ -5,24 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racefold.functions import text as tx
-from racefold.functions.fuzzy import name_ratios
-from racefold.operators.silver import common as sv
 from racefold.operators.silver import html_sources, json_sources
-from racefold.sources.bronze import newest_payloads
 from racefold.sources.tables import read
 
-# Minimum token-set ratio for a listing card to fill an event's gaps.
-CARD_MATCH_MIN = 85.0
-# "City | UF |" place line of a listing card, and its date "26 Jul 2026 05:15".
-CARD_PLACE = r"^\s*(.+?)\s*\|\s*([A-Z]{2})\s*\|"
-CARD_DATE = (r"(?i)\b([0-9]{1,2})\s+(Jan|Fev|Mar|Abr|Mai|Jun|Jul|Ago|Set|Out|Nov|Dez)\.?\s+([0-9]{4})"
-             r"(?:\s+([0-9]{1,2}):([0-9]{2}))?")
-# Abbreviated Portuguese month names on cards.
-CARD_MONTHS = (("jan", 1), ("fev", 2), ("mar", 3), ("abr", 4), ("mai", 5), ("jun", 6), ("jul", 7),
-               ("ago", 8), ("set", 9), ("out", 10), ("nov", 11), ("dez", 12))
-
-
 # Parse job of each source: (raw payloads, attribute dictionary, gazetteer, run date) -> rows.
 PARSERS = {
     "dumpfeed": lambda raw, options, gazetteer, today: json_sources.parse_dump_items(raw, today),
@@ -67,89 +52,3 @@ def distance_lists_job(spark: SparkSession, base: str, today=None) -> DataFrame:
 
 def normalised_rows_job(spark: SparkSession, base: str, today=None) -> DataFrame:
     return all_sources_job(spark, base, today).select("source", "source_event_id", "state", "country")
-
-
-# -- listing cards -------------------------------------------------------------
-
-def _card_month(abbrev):
-    low = F.lower(abbrev)
-    expr = None
-    for n, m in CARD_MONTHS:
-        expr = F.when(low == n, F.lit(m)) if expr is None else expr.when(low == n, F.lit(m))
-    return expr
-
-
-def card_blocks(raw: DataFrame, sources=("ticketline", "trailpage", "microsite")) -> DataFrame:
-    """Event cards cut from page text: a place line, a date on one of the next two lines, the name before.
-
-    The page is split into non-blank lines inside the row, so a page of any
-    size is handled by one task without a shuffle.
-    """
-    pages = newest_payloads(raw, sources=list(sources), extra=())
-    text = tx.decode_entities(F.regexp_replace(
-        F.regexp_replace(F.col("body"), r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>", "\n"), r"<[^>]*>", "\n"))
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda x: F.trim(x)), lambda x: x != "")
-    with_lines = pages.select("source", "source_event_id", lines.alias("lines"))
-
-    def card(line, i):
-        nxt1 = F.try_element_at(F.col("lines"), i + 2)
-        nxt2 = F.try_element_at(F.col("lines"), i + 3)
-        date_line = F.when(F.coalesce(nxt1.rlike(CARD_DATE), F.lit(False)), nxt1).when(
-            F.coalesce(nxt2.rlike(CARD_DATE), F.lit(False)), nxt2)
-        day = F.regexp_extract(date_line, CARD_DATE, 1).cast("int")
-        mon = _card_month(F.regexp_extract(date_line, CARD_DATE, 2))
-        yr = F.regexp_extract(date_line, CARD_DATE, 3).cast("int")
-        hh = F.coalesce(F.regexp_extract(date_line, CARD_DATE, 4).try_cast("int"), F.lit(0))
-        mm = F.coalesce(F.regexp_extract(date_line, CARD_DATE, 5).try_cast("int"), F.lit(0))
-        wall = F.try_to_timestamp(F.format_string("%04d-%02d-%02d %02d:%02d", yr, mon, day, hh, mm),
-                                  F.lit("yyyy-MM-dd HH:mm"))
-        return F.when(line.rlike(CARD_PLACE) & (i > 0) & date_line.isNotNull(), F.struct(
-            i.alias("line_no"), F.try_element_at(F.col("lines"), i).alias("name"),
-            F.regexp_extract(line, CARD_PLACE, 1).alias("city"),
-            F.regexp_extract(line, CARD_PLACE, 2).alias("state"),
-            sv.local_wall_to_instant(wall).alias("start_at")))
-
-    cards = F.filter(F.transform("lines", card), lambda c: c.isNotNull())
-    return with_lines.select("source", "source_event_id", F.explode(cards).alias("c")).select(
-        "source", "source_event_id", "c.*")
-
-
-def card_blocks_job(spark: SparkSession, base: str) -> DataFrame:
-    """Event cards cut from the text of stored pages."""
-    return card_blocks(read(spark, base, "raw_payload"))
-
-
-def fill_from_cards(events: DataFrame, records: DataFrame, cards: DataFrame, source: str = "shoprace") -> DataFrame:
-    """Missing date, city or state of a source's events filled from the best-matching card.
-
-    Candidates are (event, card) pairs sharing a name-key token; the best
-    token-set ratio wins, first card on ties, and only from 85 up. Existing
-    values always win over card values.
-    """
-    todo = (events.join(records.filter(F.col("source") == source).select("event_id").distinct(), "event_id",
-                        "left_semi")
-            .filter(F.col("start_at").isNull() | F.col("city").isNull())
-            .select("event_id", "name", tx.name_tokens(F.col("name")).alias("e_tokens")))
-    c = cards.select(F.struct("source", "source_event_id", "line_no").alias("card"), "start_at", "city", "state",
-                     tx.name_tokens(F.col("name")).alias("c_tokens"))
-    et = todo.select("event_id", F.explode(F.array_distinct("e_tokens")).alias("token"))
-    ct = c.select("card", F.explode(F.array_distinct("c_tokens")).alias("token"))
-    pairs = et.join(ct, "token").select("event_id", "card").distinct()
-    scored = (pairs.join(todo, "event_id").join(c, "card")
-              .withColumn("r", name_ratios(F.col("e_tokens"), F.col("c_tokens"))["token_set"]))
-    best = (scored.filter(F.col("r") >= CARD_MATCH_MIN)
-            .groupBy("event_id")
-            .agg(F.min(F.struct((-F.col("r")).alias("neg"), "card",
-                                F.struct("start_at", "city", "state").alias("f"))).alias("b"))
-            .select("event_id", F.col("b.f.start_at").alias("c_start"), F.col("b.f.city").alias("c_city"),
-                    F.col("b.f.state").alias("c_state")))
-    j = events.join(best, "event_id", "left")
-    return j.select(*[F.coalesce(F.col(c), F.col(f"c_{c.split('_')[0]}")).alias(c)
-                      if c in ("start_at", "city", "state") else F.col(c) for c in events.columns])
-
-
-def fill_from_cards_job(spark: SparkSession, base: str) -> DataFrame:
-    """Events' missing date, city or state filled from the best-matching card."""
-    raw = read(spark, base, "raw_payload")
-    f = fill_from_cards(read(spark, base, "race_event"), read(spark, base, "source_record"), card_blocks(raw))
-    return f.select("event_id", "start_at", "city", "state")
