@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racefold.sources.bronze import content_hash, has_body, newest_payloads
-from racefold.sources.tables import read
+from racefold.sources.tables import read, rewritten
 
 # Current parser version of each source; sources not named use DEFAULT_PARSE_VERSION.
 PARSE_VERSIONS = {"dumpfeed": 3}
@@ -148,7 +148,7 @@ def touch_unchanged(raw: DataFrame, records: DataFrame, versions=None) -> DataFr
 
 def touch_unchanged_job(spark: SparkSession, base: str) -> DataFrame:
     """Source records with last_seen_at advanced where the listing's newest payload is unchanged."""
-    t = touch_unchanged(read(spark, base, "raw_payload"), read(spark, base, "source_record"))
+    t = rewritten(touch_unchanged(read(spark, base, "raw_payload"), read(spark, base, "source_record")), "source_record")
     return t.select("record_id", "source", "source_event_id", "raw_hash", "parse_version",
                     "first_seen_at", "last_seen_at")
 
@@ -192,7 +192,7 @@ def upsert_source_records(raw: DataFrame, records: DataFrame, versions=None) ->
 
 def upsert_source_records_job(spark: SparkSession, base: str) -> DataFrame:
     """Source records upserted from each listing's newest payload, first_seen_at kept."""
-    u = upsert_source_records(read(spark, base, "raw_payload"), read(spark, base, "source_record"))
+    u = rewritten(upsert_source_records(read(spark, base, "raw_payload"), read(spark, base, "source_record")), "source_record")
     return u.select("source", "source_event_id", "event_id", "source_url", "raw_hash",
                     "parse_version", "first_seen_at", "last_seen_at")
 

@@ -15,8 +15,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racefold.session import scratch_path
 from racefold.sources.tables import read
 
+LAYER_COLUMNS = ("source", "fetch_day", "source_event_id", "path_id", "source_url", "fetched_at", "content_type", "body",
+                 "content_hash")
+LAYER_SCHEMA = ", ".join(f"{c} {'date' if c == 'fetch_day' else 'timestamp' if c == 'fetched_at' else 'string'}"
+                         for c in LAYER_COLUMNS)
 DEFAULT_CONTENT_TYPE = "text/html"
 LISTING = ("source", "source_event_id")
 
@@ -71,9 +76,10 @@ def raw_layer_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def raw_layer_job(spark: SparkSession, base: str) -> DataFrame:
-    """Raw-layer rows of the stored payloads (one per listing and fetch day, hashed)."""
-    landed, _ = raw_layer_rows(read(spark, base, "raw_payload"))
-    return landed
+    """Land the stored payloads as a partitioned raw layer in a fresh folder, the unusable ones apart; return the layer."""
+    folder = scratch_path(spark, "raw-layer")
+    land_raw_layer(read(spark, base, "raw_payload"), f"{folder}/payloads").write.parquet(f"{folder}/quarantine")
+    return read_raw_layer(spark, f"{folder}/payloads")
 
 
 BRONZE_INGEST_SQL = """
@@ -113,6 +119,12 @@ def land_raw_layer(raw: DataFrame, target: str) -> DataFrame:
     return quarantine
 
 
+def read_raw_layer(spark: SparkSession, path: str) -> DataFrame:
+    """A landed raw layer, with sources as text whatever they look like."""
+    # Columns that name folders are read last.
+    return spark.read.schema(LAYER_SCHEMA).parquet(path).select(*LAYER_COLUMNS)
+
+
 # -- replay ------------------------------------------------------------------
 
 def replay(raw_layer_or_payloads: DataFrame, sources: Iterable[str], first_day, last_day) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racefold.session import ensure_session
+from racefold.session import ensure_session, scratch_path
 
 TABLES = (
     "raw_payload", "race_event", "source_record", "race_distance", "race_alias",
@@ -28,6 +28,17 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def rewritten(table: DataFrame, name: str) -> DataFrame:
+    """The next version of a table: written into a fresh folder and read from there.
+
+    The stored version is left alone, so that a job can be repeated.
+    """
+    spark = table.sparkSession
+    path = table_path(scratch_path(spark, "tables"), name)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, base).race_event`` reads that table."""
 
