@@ -4,6 +4,7 @@ Every run of five words is a seed. A seed met in several documents ties each of
 first, so a passage that many documents share costs one tie per document, not one per pair.
 Parts of a passage may have different first documents. So runs of fifty words are tied to their
 first document as well, which finds every exact passage however common its parts are.
+Runs travel once, packed by the bucket in which they meet.
 Neighbouring ties of two documents make up runs, which are chained in order, gaps costing by
 their length; a Fenwick tree finds each run's best predecessor. Along a chain the texts are
 then matched word by word, and the passages are read off the matched words.
@@ -34,6 +35,12 @@ GAP_COST = 0.08
 # Words beyond the outer ties that are compared.
 MARGIN = 60
 KNOWN_WORDS = 200_000
+# Bytes kept of a run's hash, besides its bucket, and of its place.
+HASH_BYTES = 6
+PLACE_BYTES = 4
+# Characters of text whose runs share a bucket, and runs that are looked up at a time.
+BUCKET_CHARS = 16 << 20
+CHUNK = 4 << 20
 WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -55,70 +62,111 @@ def seeds(numbers: np.ndarray, width: int = SEED_WORDS) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _seed_rows(batches):
-    known: dict[bytes, int] = {}
-    for batch in batches:
-        docs, found = batch.column(0).to_pylist(), []
-        for doc, text in zip(docs, batch.column(1).to_pylist()):
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            hashes = seeds(word_numbers(text, known))
-            found.append((np.full(len(hashes), doc, np.int64), hashes, np.arange(len(hashes), dtype=np.int32)))
-            if sum(len(f[0]) for f in found[-64:]) > 1 << 17 or len(found) >= 256:
-                yield _seed_batch(found)
-                found = []
-        if found:
-            yield _seed_batch(found)
-
+def _packed(values: np.ndarray, size: int) -> bytes:
+    """The low ``size`` bytes of numbers, all first bytes first: bytes that are mostly zero then compress away."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)[:, :size].T.tobytes()
 
-def _seed_batch(found) -> pa.RecordBatch:
-    doc, seed, place = (np.concatenate(c) for c in zip(*found))
-    return pa.RecordBatch.from_pydict({"seed": seed, "doc": doc, "place": place})
 
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    wide = np.zeros((len(data) // size, 8), np.uint8)
+    wide[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
+    return wide.view(np.int64).ravel()
 
-def _long_rows(batches):
-    """All runs of LEAST_WORDS words as (anchor, doc, place, runs): neighbours with one anchor share a row.
 
-    A run's anchor is the least seed in it, so equal runs have equal anchors wherever they stand.
+def _sown(buckets: int):
+    """Every run of SEED_WORDS and of LEAST_WORDS words, a row holding those of one text that fall into one bucket."""
+    def sow(batches):
+        known: dict[bytes, int] = {}
+        for batch in batches:
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part, rows = batch.slice(at, SLICE_ROWS), []
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    numbers = word_numbers(text, known)
+                    for width in (SEED_WORDS, LEAST_WORDS):
+                        hashes = seeds(numbers, width).view(np.uint64)
+                        bucket = (hashes >> np.uint64(64 - 8 * HASH_BYTES)) % np.uint64(buckets)
+                        order = np.argsort(bucket, kind="stable")
+                        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+                        for places in np.split(order, cuts) if len(order) else ():
+                            rows.append((int(bucket[places[0]]), doc, width, _packed(hashes[places], HASH_BYTES),
+                                         _packed(places, PLACE_BYTES)))
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
+                        names=["bucket", "doc", "width", "hashes", "places"])
+
+    return sow
+
+
+def _first_ties(batches):
+    """Ties of each text to the first one with the same run, from rows sorted by bucket and text.
+
+    A task remembers the first holder of every run in the bucket at hand, however many texts have it.
     """
-    known: dict[bytes, int] = {}
+    held, size, bucket = [], 0, None
+    first = np.zeros((3, 0), np.int64)
     for batch in batches:
-        for at in range(0, batch.num_rows, SLICE_ROWS):
-            part, found = batch.slice(at, SLICE_ROWS), []
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                numbers = word_numbers(text, known)
-                if len(numbers) < LEAST_WORDS:
-                    continue
-                short, long = seeds(numbers), seeds(numbers, LEAST_WORDS)
-                anchors = np.arange(len(long)) + np.lib.stride_tricks.sliding_window_view(short, LEAST_WORDS - SEED_WORDS + 1).argmin(axis=1)
-                starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-                found.append((short[anchors[starts]], np.full(len(starts), doc, np.int64), starts.astype(np.int32),
-                              np.diff(np.r_[starts, len(long)]), long))
-            if found:
-                anchor, docs, place, sizes, runs = (np.concatenate(c) for c in zip(*found))
-                offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-                yield pa.RecordBatch.from_pydict({"anchor": anchor, "doc": docs, "place": place,
-                                                  "runs": pa.ListArray.from_arrays(offsets, pa.array(runs))})
-
-
-def shared_long_runs(texts: DataFrame) -> DataFrame:
-    """(seed, doc, place) of the runs of LEAST_WORDS words whose anchor stands in several documents."""
-    sown = texts.mapInArrow(_long_rows, "anchor long, doc long, place int, runs array<long>")
-    shared = sown.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("last > first").select("anchor")
-    return (sown.join(shared, "anchor", "left_semi").select("doc", "place", "runs").checkpoint()
-            .select("doc", "place", F.posexplode("runs").alias("on", "seed"))
-            .select("seed", "doc", (F.col("place") + F.col("on")).alias("place")))
-
-
-def ties_to_first(sown: DataFrame, width: int) -> DataFrame:
-    """(other, doc, place, there, width): each seed of a document with the first document that has it."""
-    firsts = (sown.groupBy("seed").agg(F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last"))
-              .filter("last > first.doc").select("seed", F.col("first.doc").alias("other"), F.col("first.place").alias("there"))
-              # Read back from storage, the join deals out both sides anew and can split a seed that very many documents have.
-              .checkpoint())
-    return sown.join(firsts, "seed").filter("doc > other").select("other", "doc", "place", "there", F.lit(width).alias("width"))
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if row[0] != bucket or size > CHUNK:
+                if held:
+                    first, ties = _tie(first, held)
+                    yield from ties
+                held, size = [], 0
+                if row[0] != bucket:
+                    bucket, first = row[0], np.zeros((3, 0), np.int64)
+            held.append(row[1:])
+            size += len(row[3]) // HASH_BYTES
+    if held:
+        yield from _tie(first, held)[1]
+
+
+def _tie(first: np.ndarray, held: list[tuple]) -> tuple[np.ndarray, list[pa.RecordBatch]]:
+    """First holders (run, text, place) with those of further rows added, and these rows' ties."""
+    docs, widths, hashes, places = zip(*held)
+    sizes = [len(h) // HASH_BYTES for h in hashes]
+    run = np.concatenate([_unpacked(h, HASH_BYTES) for h in hashes])
+    # Runs of the two widths are told apart by the bit above the hash.
+    width = np.repeat(np.array(widths), sizes)
+    run |= (width == LEAST_WORDS).astype(np.int64) << (8 * HASH_BYTES)
+    rows = np.stack([run, np.repeat(np.array(docs, np.int64), sizes), np.concatenate([_unpacked(p, PLACE_BYTES) for p in places])])
+    # Known holders come before new rows, and those are in the order of their texts.
+    both = np.concatenate([first, rows], axis=1)
+    both = both[:, np.argsort(both[0], kind="stable")]
+    starts = np.flatnonzero(np.r_[True, both[0, 1:] != both[0, :-1]])
+    holder = np.repeat(starts, np.diff(np.r_[starts, both.shape[1]]))
+    tied = np.flatnonzero(both[1] > both[1, holder])
+    out = []
+    if len(tied):
+        long = both[0, tied] >> (8 * HASH_BYTES)
+        other, doc, place, there = both[1, holder[tied]], both[1, tied], both[2, tied], both[2, holder[tied]]
+        order = np.lexsort((place, long, doc, other))
+        other, doc, long, place, there = (c[order] for c in (other, doc, long, place, there))
+        cuts = np.flatnonzero(np.r_[True, (other[1:] != other[:-1]) | (doc[1:] != doc[:-1]) | (long[1:] != long[:-1])])
+        offsets = np.r_[cuts, len(order)].astype(np.int32)
+        for at in range(0, len(cuts), 1 << 14):
+            part = slice(at, at + (1 << 14))
+            ends = pa.array(offsets[at:at + (1 << 14) + 1])
+            lists = [pa.ListArray.from_arrays(ends, pa.array(c.astype(np.int32))) for c in (place, there)]
+            out.append(pa.RecordBatch.from_arrays(
+                [pa.array(other[cuts[part]]), pa.array(doc[cuts[part]]),
+                 pa.array(np.where(long[cuts[part]], LEAST_WORDS, SEED_WORDS).astype(np.int32)), *lists],
+                names=["other", "doc", "width", "places", "theres"]))
+    return both[:, starts], out
+
+
+def ties_to_first(texts: DataFrame) -> DataFrame:
+    """(other, doc, width, places, theres): where a text has runs of words that ``other`` had first.
+
+    Runs meet in buckets by their hash. Their number follows from the length of all texts, so that
+    what a task remembers stays the same at every size.
+    """
+    letters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = 1 + letters // BUCKET_CHARS
+    return (texts.mapInArrow(_sown(buckets), "bucket long, doc long, width int, hashes binary, places binary")
+            .repartition("bucket").sortWithinPartitions("bucket", "doc")
+            .mapInArrow(_first_ties, "other long, doc long, width int, places array<int>, theres array<int>"))
 
 
 def best_chains(a: np.ndarray, b: np.ndarray, worth: float | np.ndarray = SEED_WORDS, cost: float = GAP_COST) -> list[np.ndarray]:
@@ -174,7 +222,9 @@ def tied_runs(a: np.ndarray, b: np.ndarray, width: np.ndarray | int = SEED_WORDS
 def _chain_rows(batches):
     """One row per chain with ties enough to matter: (doc, other, starts of its runs in both, their words)."""
     rows: list[tuple] = []
-    for other, doc, place, first, width in key_runs(batches, 2):
+    for other, doc, widths, places, theres in key_runs(batches, 2):
+        place, first = np.concatenate(places), np.concatenate(theres)
+        width = np.repeat(widths, [len(p) for p in places])
         if int((place + width).max() - place.min()) < LEAST_TIED:
             continue
         a, b, size = tied_runs(place.astype(np.int64), first.astype(np.int64), width)
@@ -280,9 +330,7 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     checkpoint_dir(df.sparkSession)
     texts = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("doc IS NOT NULL AND text IS NOT NULL")
-    sown = texts.mapInArrow(_seed_rows, "seed long, doc long, place int")
-    ties = ties_to_first(sown, SEED_WORDS).union(ties_to_first(shared_long_runs(texts), LEAST_WORDS))
-    chains = (ties.repartition("other", "doc").sortWithinPartitions("other", "doc")
+    chains = (ties_to_first(texts).repartition("other", "doc").sortWithinPartitions("other", "doc")
               .mapInArrow(_chain_rows, "doc long, other long, here array<int>, there array<int>, long array<int>")).checkpoint()
 
     # Cut from each text the words around its chains, then bring both sides of a chain together.
