@@ -2,8 +2,8 @@
 
 Every run of five words is a seed. A seed met in several documents ties each of them to the
 first, so a passage that many documents share costs one tie per document, not one per pair.
-Parts of a passage may have different first documents. So runs of fifty words are tied to their
-first document as well, which finds every exact passage however common its parts are.
+Parts of a passage may have different first documents. So runs of 43 words, chosen by their hash,
+are tied to their first document as well, which finds exact passages however common their parts are.
 Runs travel once, packed by the bucket in which they meet.
 Neighbouring ties of two documents make up runs, which are chained in order, gaps costing by
 their length; a Fenwick tree finds each run's best predecessor. Along a chain the texts are
@@ -35,9 +35,13 @@ GAP_COST = 0.08
 # Words beyond the outer ties that are compared.
 MARGIN = 60
 KNOWN_WORDS = 200_000
-# Bytes kept of a run's hash, besides its bucket, and of its place.
-HASH_BYTES = 6
+# Longer runs, of which one in every WINDOW neighbours is tied: any LEAST_WORDS words in a row hold one.
+WINDOW = 8
+LONG_WORDS = LEAST_WORDS - WINDOW + 1
+# Bytes kept of a run's hash, besides its bucket, and of its place, whose highest bit marks long runs.
+HASH_BYTES = 4
 PLACE_BYTES = 4
+LONG_MARK = 1 << 31
 # Characters of text whose runs share a bucket, and runs that are looked up at a time.
 BUCKET_CHARS = 16 << 20
 CHUNK = 4 << 20
@@ -73,74 +77,109 @@ def _unpacked(data: bytes, size: int) -> np.ndarray:
     return wide.view(np.int64).ravel()
 
 
+def long_runs(short: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of LONG_WORDS words, from those of SEED_WORDS words."""
+    runs = max(0, len(short) - LONG_WORDS + SEED_WORDS)
+    mixed = np.zeros(runs, np.uint64)
+    for at in [*range(0, LONG_WORDS - SEED_WORDS, SEED_WORDS), LONG_WORDS - SEED_WORDS]:
+        mixed = (mixed ^ short[at:at + runs].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(31)
+    return mixed
+
+
+def least_of_windows(hashes: np.ndarray, valid: np.ndarray, width: int) -> np.ndarray:
+    """Places of valid hashes that are the least of some ``width`` neighbours (a power of two)."""
+    top = np.uint64(2**64 - 1)
+    edge = np.full(width - 1, top)
+    least = np.concatenate([edge, np.where(valid, hashes, top), edge])
+    step = 1
+    while step < width:
+        least = np.minimum(least[:-step], least[step:])
+        step *= 2
+    # A hash is the least of a window if the greatest of its windows' least values is its own.
+    step = 1
+    while step < width:
+        least = np.maximum(least[:-step], least[step:])
+        step *= 2
+    return np.flatnonzero(valid & (least == hashes))
+
+
 def _sown(buckets: int):
-    """Every run of SEED_WORDS and of LEAST_WORDS words, a row holding those of one text that fall into one bucket."""
+    """The runs of a slice of texts, a row holding those that fall into one bucket.
+
+    All runs of SEED_WORDS words are sent. Of those of LONG_WORDS words one in every WINDOW
+    neighbours suffices: equal stretches of LEAST_WORDS words choose the same one.
+    """
     def sow(batches):
         known: dict[bytes, int] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
-                part, rows = batch.slice(at, SLICE_ROWS), []
+                part = batch.slice(at, SLICE_ROWS)
                 if len(known) > KNOWN_WORDS:
                     known.clear()
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    numbers = word_numbers(text, known)
-                    for width in (SEED_WORDS, LEAST_WORDS):
-                        hashes = seeds(numbers, width).view(np.uint64)
-                        bucket = (hashes >> np.uint64(64 - 8 * HASH_BYTES)) % np.uint64(buckets)
-                        order = np.argsort(bucket, kind="stable")
-                        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-                        for places in np.split(order, cuts) if len(order) else ():
-                            rows.append((int(bucket[places[0]]), doc, width, _packed(hashes[places], HASH_BYTES),
-                                         _packed(places, PLACE_BYTES)))
+                docs = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+                numbers = [word_numbers(text, known) for text in part.column(1).to_pylist()]
+                sizes = np.array(list(map(len, numbers)))
+                owner = np.repeat(np.arange(len(docs)), sizes)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                short = seeds(np.concatenate(numbers)).view(np.uint64)
+                long = long_runs(short)
+                # Runs that reach into the next text don't count.
+                own = np.flatnonzero(owner[:len(short)] == owner[len(owner) - len(short):])
+                chosen = least_of_windows(long, owner[:len(long)] == owner[len(owner) - len(long):], WINDOW)
+                run, starts = np.concatenate([short[own], long[chosen]]), np.concatenate([own, chosen])
+                marked = place[starts]
+                marked[len(own):] |= LONG_MARK
+                bucket = (run >> np.uint64(8 * HASH_BYTES)) % np.uint64(buckets)
+                order = np.argsort(bucket * np.uint64(len(docs)) + owner[starts].astype(np.uint64), kind="stable")
+                run, marked, bucket, owner = run[order], marked[order], bucket[order], owner[starts][order]
+                cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(run) else []
+                rows = [(int(bucket[i]), _packed(docs, 8), _packed(np.bincount(owner[i:j], minlength=len(docs)), PLACE_BYTES),
+                         _packed(run[i:j], HASH_BYTES), _packed(marked[i:j], PLACE_BYTES))
+                        for i, j in zip(cuts, [*cuts[1:], len(run)])]
                 if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
-                        names=["bucket", "doc", "width", "hashes", "places"])
+                    bucket_column, *packed = zip(*rows)
+                    yield pa.RecordBatch.from_arrays([pa.array(bucket_column), *(pa.array(c, pa.binary()) for c in packed)],
+                                                     names=["bucket", "docs", "counts", "hashes", "places"])
 
     return sow
 
 
 def _first_ties(batches):
-    """Ties of each text to the first one with the same run, from rows sorted by bucket and text.
+    """Ties of each text to an earlier one with the same run, from rows sorted by bucket.
 
-    A task remembers the first holder of every run in the bucket at hand, however many texts have it.
+    A task remembers one holder of every run in the bucket at hand, however many texts have it.
     """
     held, size, bucket = [], 0, None
     first = np.zeros((3, 0), np.int64)
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if row[0] != bucket or size > CHUNK:
+        for number, docs, counts, hashes, places in zip(*(c.to_pylist() for c in batch.columns)):
+            if number != bucket or size > CHUNK:
                 if held:
-                    first, ties = _tie(first, held)
+                    first, ties = _tie(np.concatenate([first, *held], axis=1))
                     yield from ties
                 held, size = [], 0
-                if row[0] != bucket:
-                    bucket, first = row[0], np.zeros((3, 0), np.int64)
-            held.append(row[1:])
-            size += len(row[3]) // HASH_BYTES
+                if number != bucket:
+                    bucket, first = number, np.zeros((3, 0), np.int64)
+            place = _unpacked(places, PLACE_BYTES)
+            # The mark of long runs also tells their hashes from those of short ones.
+            run = _unpacked(hashes, HASH_BYTES) | (place & LONG_MARK) << 8
+            held.append(np.stack([run, np.repeat(_unpacked(docs, 8), _unpacked(counts, PLACE_BYTES)), place & ~LONG_MARK]))
+            size += len(run)
     if held:
-        yield from _tie(first, held)[1]
-
-
-def _tie(first: np.ndarray, held: list[tuple]) -> tuple[np.ndarray, list[pa.RecordBatch]]:
-    """First holders (run, text, place) with those of further rows added, and these rows' ties."""
-    docs, widths, hashes, places = zip(*held)
-    sizes = [len(h) // HASH_BYTES for h in hashes]
-    run = np.concatenate([_unpacked(h, HASH_BYTES) for h in hashes])
-    # Runs of the two widths are told apart by the bit above the hash.
-    width = np.repeat(np.array(widths), sizes)
-    run |= (width == LEAST_WORDS).astype(np.int64) << (8 * HASH_BYTES)
-    rows = np.stack([run, np.repeat(np.array(docs, np.int64), sizes), np.concatenate([_unpacked(p, PLACE_BYTES) for p in places])])
-    # Known holders come before new rows, and those are in the order of their texts.
-    both = np.concatenate([first, rows], axis=1)
-    both = both[:, np.argsort(both[0], kind="stable")]
-    starts = np.flatnonzero(np.r_[True, both[0, 1:] != both[0, :-1]])
-    holder = np.repeat(starts, np.diff(np.r_[starts, both.shape[1]]))
-    tied = np.flatnonzero(both[1] > both[1, holder])
+        yield from _tie(np.concatenate([first, *held], axis=1))[1]
+
+
+def _tie(rows: np.ndarray) -> tuple[np.ndarray, list[pa.RecordBatch]]:
+    """The first holder of each run among rows of (run, text, place), and the ties of all others to it."""
+    rows = rows[:, np.lexsort((rows[2], rows[1], rows[0]))]
+    starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]])
+    holder = np.repeat(starts, np.diff(np.r_[starts, rows.shape[1]]))
+    tied = np.flatnonzero(rows[1] > rows[1, holder])
     out = []
     if len(tied):
-        long = both[0, tied] >> (8 * HASH_BYTES)
-        other, doc, place, there = both[1, holder[tied]], both[1, tied], both[2, tied], both[2, holder[tied]]
+        long = rows[0, tied] >= LONG_MARK << 8
+        other, doc, place, there = rows[1, holder[tied]], rows[1, tied], rows[2, tied], rows[2, holder[tied]]
         order = np.lexsort((place, long, doc, other))
         other, doc, long, place, there = (c[order] for c in (other, doc, long, place, there))
         cuts = np.flatnonzero(np.r_[True, (other[1:] != other[:-1]) | (doc[1:] != doc[:-1]) | (long[1:] != long[:-1])])
@@ -151,21 +190,22 @@ def _tie(first: np.ndarray, held: list[tuple]) -> tuple[np.ndarray, list[pa.Reco
             lists = [pa.ListArray.from_arrays(ends, pa.array(c.astype(np.int32))) for c in (place, there)]
             out.append(pa.RecordBatch.from_arrays(
                 [pa.array(other[cuts[part]]), pa.array(doc[cuts[part]]),
-                 pa.array(np.where(long[cuts[part]], LEAST_WORDS, SEED_WORDS).astype(np.int32)), *lists],
+                 pa.array(np.where(long[cuts[part]], LONG_WORDS, SEED_WORDS).astype(np.int32)), *lists],
                 names=["other", "doc", "width", "places", "theres"]))
-    return both[:, starts], out
+    return rows[:, starts], out
 
 
 def ties_to_first(texts: DataFrame) -> DataFrame:
-    """(other, doc, width, places, theres): where a text has runs of words that ``other`` had first.
+    """(other, doc, width, places, theres): where a text has runs of words that ``other`` had before.
 
     Runs meet in buckets by their hash. Their number follows from the length of all texts, so that
-    what a task remembers stays the same at every size.
+    what a task remembers stays the same at every size. The few bytes kept of a hash can tie
+    unequal runs now and then; the words are compared later.
     """
     letters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 1 + letters // BUCKET_CHARS
-    return (texts.mapInArrow(_sown(buckets), "bucket long, doc long, width int, hashes binary, places binary")
-            .repartition("bucket").sortWithinPartitions("bucket", "doc")
+    return (texts.mapInArrow(_sown(buckets), "bucket long, docs binary, counts binary, hashes binary, places binary")
+            .repartition("bucket").sortWithinPartitions("bucket")
             .mapInArrow(_first_ties, "other long, doc long, width int, places array<int>, theres array<int>"))
 
 
