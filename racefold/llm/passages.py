@@ -13,6 +13,7 @@ then matched word by word, and the passages are read off the matched words.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -172,8 +173,15 @@ def _first_ties(batches):
 
 def _tie(rows: np.ndarray) -> tuple[np.ndarray, list[pa.RecordBatch]]:
     """The first holder of each run among rows of (run, text, place), and the ties of all others to it."""
+    order = np.argsort(rows[0])
+    run = rows[0, order]
+    same = run[1:] == run[:-1]
+    # Most runs stand in one place only; the others alone are sorted by text and place.
+    repeated = np.r_[False, same] | np.r_[same, False]
+    alone = rows[:, order[~repeated]]
+    rows = rows[:, order[repeated]]
     rows = rows[:, np.lexsort((rows[2], rows[1], rows[0]))]
-    starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]])
+    starts = np.flatnonzero(np.r_[True, rows[0, 1:] != rows[0, :-1]]) if rows.size else np.zeros(0, np.int64)
     holder = np.repeat(starts, np.diff(np.r_[starts, rows.shape[1]]))
     tied = np.flatnonzero(rows[1] > rows[1, holder])
     out = []
@@ -192,7 +200,7 @@ def _tie(rows: np.ndarray) -> tuple[np.ndarray, list[pa.RecordBatch]]:
                 [pa.array(other[cuts[part]]), pa.array(doc[cuts[part]]),
                  pa.array(np.where(long[cuts[part]], LONG_WORDS, SEED_WORDS).astype(np.int32)), *lists],
                 names=["other", "doc", "width", "places", "theres"]))
-    return rows[:, starts], out
+    return np.concatenate([alone, rows[:, starts]], axis=1), out
 
 
 def ties_to_first(texts: DataFrame) -> DataFrame:
@@ -216,6 +224,8 @@ def best_chains(a: np.ndarray, b: np.ndarray, worth: float | np.ndarray = SEED_W
     between them on both sides, or its worth alone. With the cost split between the places,
     the best predecessor is the greatest value among lesser ``b``, which the tree keeps.
     """
+    if len(a) == 1:
+        return [np.zeros(1, np.int64)]
     order = np.lexsort((-b, a))
     ranks = np.unique(b, return_inverse=True)[1] + 1
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (int(ranks.max()) + 1)
@@ -383,14 +393,18 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # Half of a word's number is enough to compare it with few others.
     @F.pandas_udf("array<int>")
-    def cut(text: pd.Series, start: pd.Series, end: pd.Series) -> pd.Series:
+    def cut(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         known: dict[bytes, int] = {}
-        made, numbers, last = [], None, None
-        for t, a, b in zip(text, start, end):
-            if numbers is None or t is not last and t != last:
-                numbers, last = word_numbers(t, known).astype(np.uint32).view(np.int32), t
-            made.append(numbers[a:b])
-        return pd.Series(made)
+        numbers, last = None, None
+        for text, start, end in parts:
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            made = []
+            for t, a, b in zip(text, start, end):
+                if numbers is None or t is not last and t != last:
+                    numbers, last = word_numbers(t, known).astype(np.uint32).view(np.int32), t
+                made.append(numbers[a:b])
+            yield pd.Series(made)
 
     words = spans.join(texts, "doc").select("chain", "side", "start", cut("text", "start", "end").alias("words"))
     sides = [words.filter(F.col("side") == s).select("chain", F.col("start").alias(f"start{s}"), F.col("words").alias(f"words{s}")) for s in (0, 1)]
