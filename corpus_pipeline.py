@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from racefold.llm import byte_bpe, passages, quality, simhash, source_mix
 from racefold.llm.common import word_count
-from racefold.session import ensure_session, scratch_path
+from racefold.session import checkpoint_dir, ensure_session, scratch_path
 from racefold.sources.tables import table_path
 
 
@@ -25,8 +25,9 @@ def passing_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of every near-duplicate group; one without an id only where none has one."""
     ensure_session(spark)
-    # Ids can be null or repeated. Stored files are read in the same parts each time, so a row keeps its number.
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    checkpoint_dir(spark)
+    # Ids can be null or repeated, so rows are numbered; stored once, a row keeps its number whatever is computed again.
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     groups = simhash.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
     kept = groups.groupBy("component").agg(least.alias("least")).select(F.col("least._row").alias("_row"))
