@@ -44,8 +44,8 @@ HASH_BYTES = 4
 PLACE_BYTES = 4
 LONG_MARK = 1 << 31
 # Characters of text whose runs share a bucket, and runs that are looked up at a time.
-BUCKET_CHARS = 16 << 20
-CHUNK = 4 << 20
+BUCKET_CHARS = 6 << 20
+CHUNK = 2 << 20
 WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -135,9 +135,11 @@ def _sown(buckets: int):
                 order = np.argsort(bucket * np.uint64(len(docs)) + owner[starts].astype(np.uint64), kind="stable")
                 run, marked, bucket, owner = run[order], marked[order], bucket[order], owner[starts][order]
                 cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(run) else []
-                rows = [(int(bucket[i]), _packed(docs, 8), _packed(np.bincount(owner[i:j], minlength=len(docs)), PLACE_BYTES),
-                         _packed(run[i:j], HASH_BYTES), _packed(marked[i:j], PLACE_BYTES))
-                        for i, j in zip(cuts, [*cuts[1:], len(run)])]
+                rows = []
+                for i, j in zip(cuts, [*cuts[1:], len(run)]):
+                    here, counts = np.unique(owner[i:j], return_counts=True)
+                    rows.append((int(bucket[i]), _packed(docs[here], 8), _packed(counts, PLACE_BYTES),
+                                 _packed(run[i:j], HASH_BYTES), _packed(marked[i:j], PLACE_BYTES)))
                 if rows:
                     bucket_column, *packed = zip(*rows)
                     yield pa.RecordBatch.from_arrays([pa.array(bucket_column), *(pa.array(c, pa.binary()) for c in packed)],
