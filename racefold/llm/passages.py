@@ -44,8 +44,8 @@ HASH_BYTES = 4
 PLACE_BYTES = 4
 LONG_MARK = 1 << 31
 # Characters of text whose runs share a bucket, and runs that are looked up at a time.
-BUCKET_CHARS = 6 << 20
-CHUNK = 2 << 20
+BUCKET_CHARS = 4 << 20
+CHUNK = 1 << 20
 WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -171,6 +171,8 @@ def _first_ties(batches):
             size += len(run)
     if held:
         yield from _tie(np.concatenate([first, *held], axis=1))[1]
+    # Workers live on after their task; what they no longer use goes back.
+    pa.default_memory_pool().release_unused()
 
 
 def _tie(rows: np.ndarray) -> tuple[np.ndarray, list[pa.RecordBatch]]:
@@ -291,6 +293,7 @@ def _chain_rows(batches):
             rows = []
     if rows:
         yield _chain_batch(rows)
+    pa.default_memory_pool().release_unused()
 
 
 def _chain_batch(rows) -> pa.RecordBatch:
