@@ -388,6 +388,9 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     chains = (ties_to_first(texts).repartition("other", "doc").sortWithinPartitions("other", "doc")
               .mapInArrow(_chain_rows, "doc long, other long, here array<int>, there array<int>, long array<int>")).checkpoint()
 
+    # The runs are no longer needed. Spark removes their shuffle files once the JVM has collected what refers to them.
+    df.sparkSession.sparkContext._jvm.System.gc()
+
     # Cut from each text the words around its chains, then bring both sides of a chain together.
     named = chains.withColumn("chain", F.monotonically_increasing_id())
     spans = named.select("chain", F.explode(F.array(
