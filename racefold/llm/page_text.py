@@ -7,9 +7,12 @@ general by leaving out digits; the text is then taken again from the path with m
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +42,8 @@ ASIDE_WORDS = frozenset("""ad ads advert advertisement advertisements adverts ba
     subscribe toolbar widget""".split())
 # Share of a page's text that the container of its article holds at least.
 NEARLY_ALL = 0.9
+# Number of parts that the pages of a host are dealt to.
+DEALS = 16
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -59,16 +64,74 @@ def _pieces(page: str) -> Iterator[tuple[str, str, str]]:
             at = end.end() if end else len(page)
 
 
-def page_blocks(page: str) -> list[tuple[str, str, int]]:
-    """(container path, text, characters inside links) per block of text outside menus, notices and the like.
+@dataclass
+class Outline:
+    """Blocks of text of a page, each with the number of its container and its characters inside links.
+
+    Containers are numbered from the page itself, 0, so that one comes after those around it. Those with the same
+    names around them are one. A page of any depth keeps one name for each, not its whole path.
+    """
+
+    blocks: list[tuple[int, str, int]] = field(default_factory=list)
+    around: list[int] = field(default_factory=lambda: [0])
+    names: list[str] = field(default_factory=lambda: [""])
+    numbers: dict[tuple[int, str], int] = field(default_factory=dict)
+
+    def inside(self, container: int, name: str) -> int:
+        """Number of the container called ``name`` directly in another."""
+        number = self.numbers.setdefault((container, name), len(self.names))
+        if number == len(self.names):
+            self.names.append(name)
+            self.around.append(container)
+        return number
+
+    def path(self, container: int) -> str:
+        steps = []
+        while container:
+            steps.append("/" + self.names[container])
+            container = self.around[container]
+        return "".join(reversed(steps))
+
+    def at(self, path: str) -> int | None:
+        """Number of the container with this path, if the page has it."""
+        container: int | None = 0
+        for name in path.split("/")[1:]:
+            container = self.numbers.get((container, name))
+            if container is None:
+                return None
+        return container
+
+    def text(self, container: int) -> list[str]:
+        """Blocks in a container, at any depth."""
+        held = [n == container for n in range(len(self.names))]
+        for n in range(container + 1, len(held)):
+            held[n] = held[self.around[n]]
+        return [text for n, text, _ in self.blocks if held[n]]
+
+
+@dataclass(frozen=True)
+class Open:
+    """An element that is open: its container, whether its text is left out, and the last aside around it."""
+
+    name: str
+    container: int = 0
+    skipped: bool = False
+    aside: int = 0
+    in_article: bool = False
+
+
+def page_blocks(page: str) -> Outline:
+    """Blocks of text outside menus, notices and the like.
 
     White space in a block is one space. Unclosed elements end with the one around them. An
     element named like a sidebar or the like counts as text if hardly any text is outside such ones.
     """
-    # With each element and block go the numbers of the elements around it that are named like that.
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", False, ())]
-    blocks: list[tuple[str, str, int, tuple[int, ...]]] = []
-    named = 0
+    outline = Outline()
+    stack = [Open("")]
+    opened: Counter[str] = Counter()
+    # For each element named like a sidebar, the one around it; and the one around each block.
+    asides = [0]
+    aside_of: list[int] = []
     said: list[str] = []
     linked = 0
 
@@ -76,14 +139,18 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(said)).split())
         if text:
-            blocks.append((stack[-1][1], text, linked, stack[-1][3]))
+            outline.blocks.append((stack[-1].container, text, linked))
+            aside_of.append(stack[-1].aside)
         said.clear()
         linked = 0
 
+    def close():
+        opened[stack.pop().name] -= 1
+
     for before, tag, attributes in _pieces(page):
-        if before and not stack[-1][2]:
+        if before and not stack[-1].skipped:
             said.append(before)
-            if any(s[0] == "a" for s in stack[-3:]):
+            if any(s.name == "a" for s in stack[-3:]):
                 linked += len(before)
         if not tag:
             continue
@@ -93,84 +160,103 @@ def page_blocks(page: str) -> list[tuple[str, str, int]]:
         elif name == "br":
             said.append(" ")
         if tag[0] == "/":
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            if opened[name] > 0:
+                while stack[-1].name != name:
+                    close()
+                close()
             continue
         if name in VOID:
             continue
         if name in BLOCK:
             for closed in CLOSES.get(name, ("p",)):
-                if stack[-1][0] == closed:
-                    stack.pop()
-            while name == "p" and any(s[0] == "p" for s in stack[-4:]):
-                stack.pop()
+                if stack[-1].name == closed:
+                    close()
+            while name == "p" and any(s.name == "p" for s in stack[-4:]):
+                close()
         names = " ".join("".join(m) for m in NAMES.findall(attributes)) if attributes else ""
         words = {w.lower() for w in WORDS.findall(names)}
-        inside = any(s[0] in ("article", "main") for s in stack)
-        skip = stack[-1][2] or name in RAW or name in ASIDE or name == "header" and not inside
-        around = stack[-1][3]
+        top = stack[-1]
+        skipped = top.skipped or name in RAW or name in ASIDE or name == "header" and not top.in_article
+        aside = top.aside
         if name not in ("html", "body", "article", "main") and words & ASIDE_WORDS:
-            named += 1
-            around += (named,)
-        path = stack[-1][1]
+            asides.append(aside)
+            aside = len(asides) - 1
+        container = top.container
         if name in CONTAINER:
-            path += "/" + name + "".join("." + w for w in sorted(re.sub(r"\d+", "", names).split()))
-        stack.append((name, path, skip, around))
+            # Slashes part the names of a path.
+            general = sorted(re.sub(r"[\d/]+", "", names).split())
+            container = outline.inside(container, ".".join([name, *general]))
+        stack.append(Open(name, container, skipped, aside, top.in_article or name in ("article", "main")))
+        opened[name] += 1
     flush()
-    return _without_asides(blocks)
-
-
-def _without_asides(blocks: list[tuple[str, str, int, tuple[int, ...]]]) -> list[tuple[str, str, int]]:
-    """Blocks outside elements named like a sidebar, except where such an element wraps nearly all text."""
-    wrappers: set[int] = set()
-    while True:
-        held: dict[int, int] = {}
-        for _, text, linked, around in blocks:
-            outermost = next((n for n in around if n not in wrappers), 0)
-            held[outermost] = held.get(outermost, 0) + len(text) - 2 * linked
-        plain = max(0, held.pop(0, 0))
-        most = max(held, key=held.__getitem__, default=0)
-        if not most or held[most] * (1 - NEARLY_ALL) <= plain:
-            return [block[:3] for block in blocks if wrappers.issuperset(block[3])]
-        wrappers.add(most)
-
-
-def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
+    kept = _kept_asides(outline.blocks, aside_of, asides)
+    outline.blocks = [block for block, aside in zip(outline.blocks, aside_of) if aside in kept]
+    return outline
+
+
+def _kept_asides(blocks: list[tuple[int, str, int]], aside_of: list[int], asides: list[int]) -> set[int]:
+    """Elements named like a sidebar that wrap nearly all text, and 0 for none: text directly in them stays."""
+    own = [0] * len(asides)
+    for (_, text, linked), aside in zip(blocks, aside_of):
+        own[aside] += len(text) - 2 * linked
+    held = own.copy()
+    within: list[list[int]] = [[] for _ in asides]
+    for n in range(len(asides) - 1, 0, -1):
+        held[asides[n]] += held[n]
+        within[asides[n]].append(n)
+    # Look into the largest first, as long as it holds nearly all text beside what is kept.
+    kept, plain = {0}, own[0]
+    ahead = [(-held[n], n) for n in within[0]]
+    heapq.heapify(ahead)
+    while ahead and -ahead[0][0] * (1 - NEARLY_ALL) > max(0, plain):
+        _, largest = heapq.heappop(ahead)
+        kept.add(largest)
+        plain += own[largest]
+        for n in within[largest]:
+            heapq.heappush(ahead, (-held[n], n))
+    return kept
+
+
+def best_container(page: Outline) -> str | None:
     """Path of the smallest container with nearly all text, links counting against it.
 
     Text directly beside it, such as a heading or a lead, belongs to it, and so do other
     sections: then the container around both is taken, but none outside an article.
     """
-    own: dict[str, int] = {}
-    for path, text, linked in blocks:
-        own[path] = own.get(path, 0) + len(text) - 2 * linked
-    if not own:
+    if not page.blocks:
         return None
-    scores: dict[str, int] = {}
-    for path, score in own.items():
-        steps = path.split("/")
-        for depth in range(1, len(steps) + 1):
-            around = "/".join(steps[:depth])
-            scores[around] = scores.get(around, 0) + max(0, score)
-    best = max((p for p in scores if scores[p] >= NEARLY_ALL * scores[""]), key=lambda p: (p.count("/"), scores[p], p))
+    own: dict[int, int] = {}
+    for container, text, linked in page.blocks:
+        own[container] = own.get(container, 0) + len(text) - 2 * linked
+    scores = {n: max(0, score) for n, score in own.items()}
+    depth = [0] * len(page.names)
+    for n in range(1, len(depth)):
+        depth[n] = depth[page.around[n]] + 1
+    for n in range(len(depth) - 1, 0, -1):
+        if n in scores:
+            scores[page.around[n]] = scores.get(page.around[n], 0) + scores[n]
+    best = max((n for n in scores if scores[n] >= NEARLY_ALL * scores[0]), key=lambda n: (depth[n], scores[n], -n))
+
+    def is_article(n: int) -> bool:
+        return re.match(r"(article|main)\b", page.names[n]) is not None
+
     around = best
-    while around and not re.match(r"(article|main)\b", around.rpartition("/")[2]):
-        part, around = around.rpartition("/")[2], around.rpartition("/")[0]
-        if own.get(around, 0) > 0 or re.match(r"section\b", part) or re.match(r"(article|main)\b", around.rpartition("/")[2]):
+    while around and not is_article(around):
+        part, around = around, page.around[around]
+        if own.get(around, 0) > 0 or re.match(r"section\b", page.names[part]) or is_article(around):
             best = around
-    return best
+    return page.path(best)
 
 
 def main_text(page: str | None, agreed: str | None) -> str:
     """Blocks under the agreed container path, one per line; the page's own best where it has no such path."""
-    blocks = page_blocks(page or "")
-    inside = [text for path, text, _ in blocks if agreed is not None and (path + "/").startswith(agreed + "/")]
-    if not inside:
-        own = best_container(blocks)
-        inside = [text for path, text, _ in blocks if own is not None and (path + "/").startswith(own + "/")]
-    return "\n".join(inside)
+    outline = page_blocks(page or "")
+    for path in (agreed, best_container(outline)):
+        container = outline.at(path) if path is not None else None
+        inside = outline.text(container) if container is not None else []
+        if inside:
+            return "\n".join(inside)
+    return ""
 
 
 def host_of(url: str = "url"):
@@ -199,9 +285,12 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     def extract(page, agreed):
         return page.combine(agreed, main_text)
 
-    agreed = host_paths(pages).select(F.col("host").alias("_host"), F.col("path").alias("_path"))
-    return (pages.join(agreed, host_of() == F.col("_host"), "left")
-            .withColumn("text", extract("html", "_path")).drop("_host", "_path"))
+    # The pages of a large host are dealt to several tasks, each with its own copy of the host's path.
+    deal = F.pmod(F.xxhash64(*[c for c in pages.columns if c != "html"]), F.lit(DEALS))
+    agreed = host_paths(pages).select(F.col("host").alias("_host"), F.col("path").alias("_path"),
+                                      F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))).alias("_deal"))
+    return (pages.join(agreed, (host_of() == F.col("_host")) & (deal == F.col("_deal")), "left")
+            .withColumn("text", extract("html", "_path")).drop("_host", "_path", "_deal"))
 
 
 def page_texts_job(spark: SparkSession, base: str) -> DataFrame:

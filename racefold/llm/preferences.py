@@ -38,8 +38,9 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     # A turn is shared when each of its rows is on both sides.
     odd_rows = turns.groupBy("conv_id", "turn", "role", "said").agg(F.sum(sign).alias("balance")).filter("balance <> 0")
     splits = odd_rows.groupBy("conv_id").agg(F.min("turn").alias("split"))
-    placed = turns.join(splits, "conv_id", "left").withColumn("split", F.coalesce("split", F.lit(LAST)))
-    shared = (F.col("turn") < F.col("split")) | (F.col("split") == LAST) & (F.col("turn") == LAST)
+    placed = turns.join(splits, "conv_id", "left")
+    # Conversations without any difference have no split.
+    shared = F.col("split").isNull() | (F.col("turn") < F.col("split"))
     head = F.concat(F.lit(HEAD), "role", F.lit("\n"))
     learnt = ~F.col("_shared") & (F.lower("role") == "assistant")
     return (placed.withColumn("_shared", shared).filter("NOT _shared OR side = 'chosen'")

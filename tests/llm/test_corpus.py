@@ -1,6 +1,7 @@
 """Corpus operations against brute-force versions, on small made-up rows that include odd ones."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -266,6 +267,25 @@ def test_preference_pairs(spark):
     assert got[1, "prompt", 1]["learn_from"] is None and got[1, "rejected", 4]["learn_from"] is None
 
 
+def test_preference_pairs_that_differ_in_a_turn_without_number(spark):
+    """Turns made up for the test."""
+    schema = "conv_id long, turn long, role string, text string"
+    shared = [(1, 0, "user", "hi"), (2, None, "user", "same")]
+    chosen = spark.createDataFrame(shared + [(1, None, "assistant", "good")], schema)
+    rejected = spark.createDataFrame(shared + [(1, None, "assistant", "bad")], schema)
+    got = sorted((r["conv_id"], r["part"], r["text"].split("\n")[1]) for r in preferences.preference_pairs(chosen, rejected).collect())
+    assert got == [(1, "chosen", "good<|im_end|>"), (1, "prompt", "hi<|im_end|>"), (1, "rejected", "bad<|im_end|>"),
+                   (2, "prompt", "same<|im_end|>")]
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<div class=ad>", "<p><div class='w-1/2'>x", "</span><section>y"])
+def test_pages_with_very_many_open_elements(tag):
+    start = time.monotonic()
+    page = tag * 30000 + "the text"
+    assert page_text.main_text(page, page_text.best_container(page_text.page_blocks(page))).endswith("the text")
+    assert time.monotonic() - start < 20
+
+
 def test_page_text(spark):
     """Pages made up for the test; the second has a sidebar longer than its article."""
     page = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a href=/>menu</a></nav>"
