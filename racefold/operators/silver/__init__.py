@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racefold.operators.silver import html_sources, json_sources
+from racefold.session import scratch_path
+from racefold.sources.bronze import ONE_EACH, newest_payloads
 from racefold.sources.tables import read
 
 # Parse job of each source: (raw payloads, attribute dictionary, gazetteer, run date) -> rows.
@@ -25,9 +27,23 @@ def parse_source(source: str, raw: DataFrame, options: DataFrame, gazetteer: Dat
     return PARSERS[source](raw, options, gazetteer, today)
 
 
+def newest_by_source(raw: DataFrame) -> DataFrame:
+    """Each listing's newest payload, written in one folder for each source."""
+    spark = raw.sparkSession
+    path = scratch_path(spark, "newest-payloads")
+    newest = newest_payloads(raw, sources=PARSERS).withColumn(ONE_EACH, F.lit(True))
+    newest.write.partitionBy("source").parquet(path)
+    return spark.read.schema(newest.schema).parquet(path)
+
+
 def all_sources(raw: DataFrame, options: DataFrame, gazetteer: DataFrame, today=None) -> DataFrame:
-    """Every source's newest payloads parsed into the common row shape, invalid rows dropped."""
-    parts = [parse_source(s, raw, options, gazetteer, today) for s in PARSERS]
+    """Every source's newest payloads parsed into the common row shape, invalid rows dropped.
+
+    The payloads are read once: the newest of each listing go to a folder of their source, where the
+    source's parser finds them without reading the others.
+    """
+    newest = newest_by_source(raw)
+    parts = [parse_source(s, newest, options, gazetteer, today) for s in PARSERS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -36,10 +36,17 @@ def content_hash(body):
     return F.sha2(body.cast("binary"), 256)
 
 
+# Column that marks a table of payloads with one row for each listing, its newest.
+ONE_EACH = "one_each"
+
+
 def newest_payloads(raw: DataFrame, sources: Iterable[str] | None = None,
                     keys: Iterable[str] = LISTING, non_empty: bool = True,
                     extra: Iterable[str] = ("source_url", "content_type")) -> DataFrame:
-    """One row per key: the payload with the greatest fetched_at, then greatest body."""
+    """One row per key: the payload with the greatest fetched_at, then greatest body.
+
+    Payloads with a column ``ONE_EACH`` hold only these rows already and are not compared again.
+    """
     keys = list(keys)
     df = raw
     if sources is not None:
@@ -47,6 +54,8 @@ def newest_payloads(raw: DataFrame, sources: Iterable[str] | None = None,
     if non_empty:
         df = df.filter(has_body())
     extra = [c for c in extra if c not in keys]
+    if ONE_EACH in raw.columns:
+        return df.select(*keys, "fetched_at", "body", *extra)
     pick = F.max(F.struct("fetched_at", "body", *extra)).alias("p")
     out = df.groupBy(*keys).agg(pick)
     return out.select(*keys, *[F.col(f"p.{c}").alias(c) for c in ["fetched_at", "body", *extra]])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from racefold.operators.discovery import REGISTERED_SOURCES
 from racefold.plans import gold
 from racefold.plans.daily import daily_run
+from racefold.sources.tables import read
 
 
 def test_new_ids_are_consecutive_in_key_order(spark):
@@ -96,3 +97,13 @@ def test_place_names_of_many_words_are_found(spark):
     pages = spark.createDataFrame([("a", None, "Corrida", f"Largada em {city}, venha")],
                                   "source_event_id string, source_url string, name string, text string")
     assert [(r.city, r.state) for r in vote_places(pages, places).collect()] == [(city, "SP")]
+
+
+def test_parsers_do_not_read_all_payloads(spark, base_tiny):
+    from racefold.operators import silver
+    rows = silver.all_sources_job(spark, base_tiny)
+    assert not any("raw_payload" in path for path in rows.inputFiles())
+    raw, options, gazetteer = (read(spark, base_tiny, t) for t in ("raw_payload", "attr_option", "place_gazetteer"))
+    for source in ("shoprace", "trailpage"):
+        alone = silver.parse_source(source, raw, options, gazetteer)
+        assert sorted(map(repr, alone.collect())) == sorted(map(repr, rows.filter(F.col("source") == source).collect()))
