@@ -62,7 +62,7 @@ def shard_quotas(targets: DataFrame, tokens: int = BLOCK_TOKENS, shards: int = S
         return targets.select(F.lit(0).alias("shard"), "source", F.lit(0).cast("long").alias("blocks")).limit(0)
     blocks = max(1, round(total / tokens))
     ends = F.transform(F.sequence(F.lit(1), F.lit(shards)), lambda h: F.struct(
-        h.alias("shard"), F.floor(h * F.lit(blocks) / F.lit(shards)).cast("long").alias("end")))
+        h.alias("shard"), F.floor(h.cast("long") * F.lit(blocks) / F.lit(shards)).cast("long").alias("end")))
     won = lambda inverse: F.greatest(F.floor((F.col("target") * inverse + 1) / 2), F.lit(0)).cast("long")
     sure = (targets.filter("target > 0").select("source", "target", F.explode(ends).alias("e"))
             .select("source", "target", "e.shard", "e.end")

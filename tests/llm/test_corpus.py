@@ -253,6 +253,14 @@ def test_shard_quotas_follow_the_highest_bids(spark):
     assert got == won
 
 
+def test_shard_quotas_of_thousands_of_millions_of_words(spark):
+    df = spark.createDataFrame([("a", 2e9), ("b", 1e9)], "source string, target double")
+    got = Counter()
+    for r in source_mix.shard_quotas(df).collect():
+        got[r["source"]] += r["blocks"]
+    assert got == {"a": 125_000_000, "b": 62_500_000}
+
+
 def test_preference_pairs(spark):
     """Turns made up for the test."""
     shared = [(1, 0, "user", "hi"), (1, 1, "assistant", "hello"), (1, 2, "user", "why?")]
