@@ -28,8 +28,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Words a worker remembers at most, how many of them it keeps when it reaches that number, and
 # texts it looks at together. The words met first are mostly the common ones, and they stay.
-KNOWN_WORDS = 240_000
-KEPT_WORDS = 80_000
+KNOWN_WORDS = 320_000
+KEPT_WORDS = 160_000
 TEXTS_AT_ONCE = 256
 
 # One round contracts the leftmost pair of least rank in every word. Tokens know their follower,
@@ -50,9 +50,8 @@ WITH RECURSIVE state AS (
           CASE WHEN s.pos = kept THEN c.next_pos ELSE s.next_pos END, step + 1
    FROM state s JOIN cut c USING (word) WHERE s.pos <> gone)
 )
-SELECT word, list(token ORDER BY pos) AS ids FROM state
-WHERE (word, step) IN (SELECT (word, max(step)) FROM state GROUP BY word)
-GROUP BY word ORDER BY word
+SELECT word, token FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
+ORDER BY word, pos
 """
 
 # For long words a round contracts every pair of least rank, which gives the same tokens, as no
@@ -80,9 +79,8 @@ WITH RECURSIVE state AS (
    LEFT JOIN taken t ON t.word = p.word AND t.pos = p.pos
    ANTI JOIN (SELECT word, next_pos AS pos FROM taken) g ON g.word = p.word AND g.pos = p.pos)
 )
-SELECT word, list(token ORDER BY pos) AS ids FROM state
-WHERE (word, step) IN (SELECT (word, max(step)) FROM state GROUP BY word)
-GROUP BY word ORDER BY word
+SELECT word, token FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
+ORDER BY word, pos
 """
 
 # Ids pick their bytes from the vocabulary; an aggregate over each text's list joins them in order.
@@ -122,10 +120,11 @@ class ByteBpe:
             "word": np.repeat(np.arange(len(pieces), dtype=np.int32), lengths),
             "pos": (np.arange(lengths.sum()) - np.repeat(starts, lengths)).astype(np.int32),
             "token": self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]}))
-        ids = self.db.sql(query).to_arrow_table().column("ids").combine_chunks()
+        merged = self.db.sql(query).to_arrow_table()
         self.db.unregister("pieces")
-        values, ends = ids.values.to_numpy().tobytes(), (4 * ids.offsets.to_numpy()).tolist()
-        return {p: values[a:b] for p, a, b in zip(pieces, ends, ends[1:])}
+        ids = merged["token"].to_numpy().astype(np.int32).tobytes()
+        ends = [0, *(4 * np.cumsum(np.bincount(merged["word"].to_numpy(), minlength=len(pieces)))).tolist()]
+        return {p: ids[a:b] for p, a, b in zip(pieces, ends, ends[1:])}
 
     def _learn(self, chunks: set[str]) -> None:
         """Remember the ids of chunks and of the pieces that the split pattern cuts them into."""
