@@ -14,16 +14,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racefold.llm.common import SLICE_ROWS, key_runs
-from racefold.session import checkpoint_dir
+from racefold.llm.common import SLICE_ROWS
+from racefold.session import checkpoint_dir, stored
 from racefold.sources.tables import read
 
 SEED_WORDS = 5
@@ -49,11 +51,17 @@ CHUNK = 1 << 20
 WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
-def word_numbers(text: str | None, known: dict[bytes, int]) -> np.ndarray:
+class WordNumbers(dict):
+    """The numbers of words, worked out when a word is first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = xxhash.xxh64_intdigest(word)
+        return number
+
+
+def word_numbers(text: str | None, known: WordNumbers) -> np.ndarray:
     """A 64-bit number for every word of a text, ASCII letters in lower case."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    for word in set(words).difference(known):
-        known[word] = xxhash.xxh64_intdigest(word)
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
@@ -112,7 +120,7 @@ def _sown(buckets: int):
     neighbours suffices: equal stretches of LEAST_WORDS words choose the same one.
     """
     def sow(batches):
-        known: dict[bytes, int] = {}
+        known = WordNumbers()
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(at, SLICE_ROWS)
@@ -273,21 +281,46 @@ def tied_runs(a: np.ndarray, b: np.ndarray, width: np.ndarray | int = SEED_WORDS
     return a[starts], b[starts], far[np.r_[starts[1:], len(a)] - 1] - a[starts]
 
 
+def _wide_pairs(batches):
+    """Ties of each two texts, from rows sorted by them: (other, doc, places, places there, widths).
+
+    Most texts meet in one common phrase alone. They are left out here, many at a time.
+    """
+    held = None
+    for batch in chain(batches, [None]):
+        rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks() if held or batch else None
+        if not rows:
+            continue
+        other, doc, width, counts = (c.to_numpy() for c in (*rows.columns[:3], pc.list_value_length(rows["places"])))
+        places, theres = (pc.list_flatten(rows[name]).to_numpy() for name in ("places", "theres"))
+        ends = np.cumsum(counts, dtype=np.int64)
+        first, widths = ends - counts, np.repeat(width, counts)
+        cuts = np.flatnonzero(np.r_[True, (other[1:] != other[:-1]) | (doc[1:] != doc[:-1])])
+        # The places of a row rise.
+        span = np.maximum.reduceat(places[ends - 1] + width, cuts) - np.minimum.reduceat(places[first], cuts)
+        stops = np.r_[cuts[1:], len(other)]
+        if batch is not None:
+            # The last pair may go on in the next batch.
+            held = rows.slice(cuts[-1]).to_batches()[0]
+            span[-1] = 0
+        for pair in np.flatnonzero(span >= LEAST_TIED).tolist():
+            ties = slice(first[cuts[pair]], ends[stops[pair] - 1])
+            yield int(other[cuts[pair]]), int(doc[cuts[pair]]), places[ties], theres[ties], widths[ties]
+
+
 def _chain_rows(batches):
     """One row per chain with ties enough to matter: (doc, other, starts of its runs in both, their words)."""
     rows: list[tuple] = []
-    for other, doc, widths, places, theres in key_runs(batches, 2):
-        place, first = np.concatenate(places), np.concatenate(theres)
-        width = np.repeat(widths, [len(p) for p in places])
-        if int((place + width).max() - place.min()) < LEAST_TIED:
-            continue
-        a, b, size = tied_runs(place.astype(np.int64), first.astype(np.int64), width)
-        for chain in best_chains(a, b, size):
-            here, there, long = a[chain], b[chain], size[chain]
+    for other, doc, places, theres, width in _wide_pairs(batches):
+        a, b, size = tied_runs(places.astype(np.int64), theres.astype(np.int64), width)
+        for links in best_chains(a, b, size):
+            here, there, long = a[links], b[links], size[links]
+            if long.sum() < LEAST_TIED:
+                continue
             gaps = np.maximum(here[1:] - here[:-1], there[1:] - there[:-1]) - long[:-1]
-            for part in np.split(np.arange(len(chain)), np.flatnonzero(gaps > LEAST_WORDS) + 1):
+            for part in np.split(np.arange(len(links)), np.flatnonzero(gaps > LEAST_WORDS) + 1):
                 if long[part].sum() >= LEAST_TIED:
-                    rows.append((int(doc[0]), int(other[0]), here[part].tolist(), there[part].tolist(), long[part].tolist()))
+                    rows.append((doc, other, here[part].tolist(), there[part].tolist(), long[part].tolist()))
         if len(rows) > 1000:
             yield _chain_batch(rows)
             rows = []
@@ -330,8 +363,9 @@ def _ahead(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """
     length = min(len(a), len(b))
     same = a[:length] == b[:length]
-    gain = np.cumsum(np.where(same, 1, -2))
-    return np.flatnonzero(same[:int(gain.argmax()) + 1]) if length and gain.max() > 0 else np.zeros(0, np.int64)
+    gain = (3 * same - 2).cumsum()
+    last = int(gain.argmax()) if length else 0
+    return same[:last + 1].nonzero()[0] if length and gain[last] > 0 else np.zeros(0, np.int64)
 
 
 def matched_words(a: np.ndarray, b: np.ndarray, here, there, long) -> tuple[np.ndarray, np.ndarray]:
@@ -386,10 +420,9 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     checkpoint_dir(df.sparkSession)
     texts = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("doc IS NOT NULL AND text IS NOT NULL")
     chains = (ties_to_first(texts).repartition("other", "doc").sortWithinPartitions("other", "doc")
-              .mapInArrow(_chain_rows, "doc long, other long, here array<int>, there array<int>, long array<int>")).checkpoint()
-
-    # The runs are no longer needed. Spark removes their shuffle files once the JVM has collected what refers to them.
-    df.sparkSession.sparkContext._jvm.System.gc()
+              .mapInArrow(_chain_rows, "doc long, other long, here array<int>, there array<int>, long array<int>"))
+    # The runs take more room than the texts and are no longer needed.
+    chains = stored(chains)
 
     # Cut from each text the words around its chains, then bring both sides of a chain together.
     named = chains.withColumn("chain", F.monotonically_increasing_id())
@@ -402,7 +435,7 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Half of a word's number is enough to compare it with few others.
     @F.pandas_udf("array<int>")
     def cut(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known: dict[bytes, int] = {}
+        known = WordNumbers()
         numbers, last = None, None
         for text, start, end in parts:
             if len(known) > KNOWN_WORDS:
@@ -414,7 +447,8 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
                 made.append(numbers[a:b])
             yield pd.Series(made)
 
-    words = spans.join(texts, "doc").select("chain", "side", "start", cut("text", "start", "end").alias("words"))
+    # The sides part only after the cut, so that a text is read once for both.
+    words = stored(spans.join(texts, "doc").select("chain", "side", "start", cut("text", "start", "end").alias("words")))
     sides = [words.filter(F.col("side") == s).select("chain", F.col("start").alias(f"start{s}"), F.col("words").alias(f"words{s}")) for s in (0, 1)]
 
     @F.pandas_udf("array<struct<start:int,end:int,other_start:int,other_end:int,common:int>>")

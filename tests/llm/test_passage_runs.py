@@ -1,10 +1,16 @@
 """Runs of words chosen and tied in packed buckets, against plain versions."""
 
+import glob
+import os
 import random
+import tempfile
+import time
 
 import numpy as np
+import pyarrow as pa
 
 from racefold.llm import passages as ps
+from racefold.session import stored
 
 
 def test_chosen_runs_are_the_least_of_their_windows():
@@ -36,3 +42,36 @@ def test_ties_equal_comparing_all_runs(spark, monkeypatch):
                 want.add((doc, holder, at, there))
     assert want <= got and len(got) <= len(want) + 20
     assert any(t[:2] == (301, 300) and t[3] - t[2] == 99 for t in long)
+
+
+def test_wide_pairs_across_batches():
+    """Pairs whose ties span few words are left out, wherever a batch ends."""
+    rng = random.Random(3)
+    rows = sorted((rng.randrange(4), rng.randrange(4, 9), rng.choice([5, 43]), sorted(rng.sample(range(12), rng.choice([1, 1, 2]))))
+                  for _ in range(40))
+    rows += [(9, 10, 5, [0]), (9, 11, 5, [0, 3]), (9, 12, 5, [1, 2])]
+    want = {}
+    for other, doc, width, places in rows:
+        want.setdefault((other, doc), []).extend((p, p + 1, width) for p in places)
+    want = {k: v for k, v in want.items() if max(p + w for p, _, w in v) - min(p for p, _, _ in v) >= ps.LEAST_TIED}
+    schema = pa.schema({"other": pa.int64(), "doc": pa.int64(), "width": pa.int32(),
+                        "places": pa.list_(pa.int32()), "theres": pa.list_(pa.int32())})
+    listed = [dict(zip(schema.names, (*r, [p + 1 for p in r[3]]))) for r in rows]
+    for size in (1, 3, 7, 100):
+        batches = [pa.RecordBatch.from_pylist(listed[at:at + size], schema) for at in range(0, len(listed), size)]
+        got = {(other, doc): list(zip(*(c.tolist() for c in ties))) for other, doc, *ties in ps._wide_pairs(iter(batches))}
+        assert got == want
+    assert (9, 10) not in want and (9, 11) in want and list(ps._wide_pairs(iter([]))) == []
+
+
+def test_stored_rows_keep_no_shuffle_files(spark):
+    """Files of a finished shuffle go even while its DataFrame is still at hand."""
+    files = lambda: set(glob.glob(os.path.join(spark.conf.get("spark.local.dir", tempfile.gettempdir()), "blockmgr-*", "*", "shuffle_*.data")))
+    before = files()
+    dealt = spark.range(1000).repartition(3, "id")
+    kept = stored(dealt)
+    end = time.time() + 20
+    while files() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not files() - before
+    assert kept.count() == dealt.count() == 1000
