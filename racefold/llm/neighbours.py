@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, FloatType
 
 from racefold.llm.common import key_runs
-from racefold.session import checkpoint_dir
+from racefold.session import stored
 from racefold.sources.tables import read
 
 LINKS = 16
@@ -119,8 +119,7 @@ def first_links(nodes: DataFrame, links: int, deals: int = DEALS) -> DataFrame:
 
 def neighbour_graph(nodes: DataFrame, links: int = LINKS, settled: float = SETTLED, deals: int = DEALS) -> DataFrame:
     """(node, other, likeness): the nearest nodes of each, from distinct vectors as (node, code)."""
-    checkpoint_dir(nodes.sparkSession)
-    graph = first_links(nodes, links, deals).checkpoint()
+    graph = stored(first_links(nodes, links, deals))
 
     def introduce(batches):
         parts, rows = [], 0
@@ -146,7 +145,7 @@ def neighbour_graph(nodes: DataFrame, links: int = LINKS, settled: float = SETTL
         met = guests.repartition("host", "part").sortWithinPartitions("host", "part").mapInArrow(introduce, LINK_SCHEMA)
         merged = (graph.withColumn("old", F.lit(1)).unionByName(met.withColumn("old", F.lit(0)))
                   .groupBy("node", "other").agg(F.max("likeness").alias("likeness"), F.max("old").alias("old")))
-        grown = _best(merged, "node", "likeness", "other", links).checkpoint()
+        grown = stored(_best(merged, "node", "likeness", "other", links))
         total, new = grown.agg(F.count(F.lit(1)), F.sum(1 - F.col("old"))).first()
         graph = grown.drop("old")
         if not total or new <= settled * total:
@@ -172,13 +171,13 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, beam: i
         return pairs.join(codes, "node").join(asked, "query").select(
             "query", "node", likeness("wanted", "code").alias("likeness"), F.lit(True).alias("fresh"))
 
-    found = scored(queries.select("query", F.col("start").alias("node"))).checkpoint()
+    found = stored(scored(queries.select("query", F.col("start").alias("node"))))
     while True:
         steps = (found.filter("fresh").select("query", "node").join(graph.select("node", "other"), "node")
                  .select("query", F.col("other").alias("node")).distinct()
                  .join(found.select("query", "node"), ["query", "node"], "left_anti"))
-        grown = _best(found.withColumn("fresh", F.lit(False)).unionByName(scored(steps)),
-                      "query", "likeness", "node", beam).checkpoint()
+        grown = stored(_best(found.withColumn("fresh", F.lit(False)).unionByName(scored(steps)),
+                             "query", "likeness", "node", beam))
         if not grown.filter("fresh").limit(1).count():
             return grown.drop("fresh")
         found = grown
@@ -191,10 +190,9 @@ def nearest_vectors(df: DataFrame, queries: Column, key: str = "vec_id", vector:
     hold null or non-finite components, take no part; nor do rows with a null id. With fewer
     than k candidates all are returned; an empty table gives an empty result.
     """
-    checkpoint_dir(df.sparkSession)
     rows = df.select(F.col(key).alias("id"), F.col(vector).alias("vector")).filter(F.col(key).isNotNull() & _usable(F.col(vector)))
-    nodes = rows.groupBy("vector").agg(F.min("id").alias("node")).select("node", "vector", unit_code("vector").alias("code")).checkpoint()
-    placed = rows.join(nodes, "vector").select("id", "node").checkpoint()
+    nodes = stored(rows.groupBy("vector").agg(F.min("id").alias("node")).select("node", "vector", unit_code("vector").alias("code")))
+    placed = stored(rows.join(nodes, "vector").select("id", "node"))
     # Of equal vectors only the least k + 1 ids can be among a query's nearest.
     members = _best(placed.withColumn("_even", F.lit(0)), "node", "_even", "id", k + 1).drop("_even")
     asked = placed.filter(queries).select(F.col("id").alias("query"), F.col("node").alias("start"))
