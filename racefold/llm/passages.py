@@ -13,8 +13,8 @@ then matched word by word, and the passages are read off the matched words.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import chain
+from itertools import chain as chained
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -48,6 +48,8 @@ LONG_MARK = 1 << 31
 # Characters of text whose runs share a bucket, and runs that are looked up at a time.
 BUCKET_CHARS = 4 << 20
 CHUNK = 1 << 20
+# Chains from later texts for which a text's words are cut at a time.
+TOGETHER = 64
 WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -287,7 +289,7 @@ def _wide_pairs(batches):
     Most texts meet in one common phrase alone. They are left out here, many at a time.
     """
     held = None
-    for batch in chain(batches, [None]):
+    for batch in chained(batches, [None]):
         rows = pa.Table.from_batches([b for b in (held, batch) if b is not None]).combine_chunks() if held or batch else None
         if not rows:
             continue
@@ -335,6 +337,28 @@ def _chain_batch(rows) -> pa.RecordBatch:
                                       | {name: pa.array(x, pa.list_(pa.int32())) for name, x in zip(("here", "there", "long"), lists)})
 
 
+def _cut_words(batches):
+    """Numbers of the words in the spans of texts, from rows of a text with its spans: (chain, side, start, words)."""
+    known = WordNumbers()
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(at, SLICE_ROWS)
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            counts = pc.list_value_length(part.column(1)).to_numpy()
+            chain, side, start, end = (pc.list_flatten(c) for c in part.columns[1:])
+            spans = zip(start.to_numpy().tolist(), end.to_numpy().tolist())
+            words = []
+            for text, count in zip(part.column(0).to_pylist(), counts.tolist()):
+                # Half of a word's number is enough to compare it with few others.
+                numbers = word_numbers(text, known).astype(np.uint32).view(np.int32)
+                words += [numbers[a:b] for a, b in islice(spans, count)]
+            ends = np.cumsum([0, *map(len, words)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(words)))
+            yield pa.RecordBatch.from_arrays([chain, side, start, lists], names=["chain", "side", "start", "words"])
+    pa.default_memory_pool().release_unused()
+
+
 def _in_order(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the words that two short stretches have in common, in order."""
     if len(a) == len(b):
@@ -424,31 +448,21 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     # The runs take more room than the texts and are no longer needed.
     chains = stored(chains)
 
-    # Cut from each text the words around its chains, then bring both sides of a chain together.
+    # Cut from each text the words around its chains, then bring both sides of a chain together. A text goes to Python
+    # once for all chains that start from it, whose number its length bounds, and once for every TOGETHER neighbours
+    # among those that lead to it from later texts, as these can be any number.
     named = chains.withColumn("chain", F.monotonically_increasing_id())
     spans = named.select("chain", F.explode(F.array(
         F.struct(F.col("doc"), F.col("here").alias("places"), "long", F.lit(0).alias("side")),
         F.struct(F.col("other").alias("doc"), F.col("there").alias("places"), "long", F.lit(1).alias("side")))).alias("s")).select(
             "chain", "s.doc", "s.side", F.greatest(F.element_at("s.places", 1) - MARGIN, F.lit(0)).alias("start"),
             (F.element_at("s.places", -1) + F.element_at("s.long", -1) + MARGIN).alias("end"))
-
-    # Half of a word's number is enough to compare it with few others.
-    @F.pandas_udf("array<int>")
-    def cut(parts: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known = WordNumbers()
-        numbers, last = None, None
-        for text, start, end in parts:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            made = []
-            for t, a, b in zip(text, start, end):
-                if numbers is None or t is not last and t != last:
-                    numbers, last = word_numbers(t, known).astype(np.uint32).view(np.int32), t
-                made.append(numbers[a:b])
-            yield pd.Series(made)
+    together = F.when(F.col("side") == 0, F.lit(-1)).otherwise(F.floor(F.col("chain") / TOGETHER))
+    grouped = spans.groupBy("doc", together.alias("together")).agg(F.collect_list(F.struct("chain", "side", "start", "end")).alias("s"))
 
     # The sides part only after the cut, so that a text is read once for both.
-    words = stored(spans.join(texts, "doc").select("chain", "side", "start", cut("text", "start", "end").alias("words")))
+    words = stored(grouped.join(texts, "doc").select("text", "s.chain", "s.side", "s.start", "s.end")
+                   .mapInArrow(_cut_words, "chain long, side int, start int, words array<int>"))
     sides = [words.filter(F.col("side") == s).select("chain", F.col("start").alias(f"start{s}"), F.col("words").alias(f"words{s}")) for s in (0, 1)]
 
     @F.pandas_udf("array<struct<start:int,end:int,other_start:int,other_end:int,common:int>>")

@@ -75,3 +75,14 @@ def test_stored_rows_keep_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not files() - before
     assert kept.count() == dealt.count() == 1000
+
+
+def test_spans_are_cut_from_a_text_that_comes_once():
+    texts, known = ["a b c d e", "B c"], ps.WordNumbers()
+    spans = [[(7, 0, 0, 2), (8, 1, 3, 99)], [(9, 1, 1, 2)]]
+    lists = [pa.array([[s[i] for s in of] for of in spans], pa.list_(pa.int64() if i == 0 else pa.int32())) for i in range(4)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), *lists], names=["text", "chain", "side", "start", "end"])
+    rows = [r for made in ps._cut_words([batch]) for r in made.to_pylist()]
+    assert [(r["chain"], r["side"], r["start"]) for r in rows] == [(7, 0, 0), (8, 1, 3), (9, 1, 1)]
+    for row, words in zip(rows, ("a b", "d e", "c")):
+        assert row["words"] == ps.word_numbers(words, known).astype(np.uint32).view(np.int32).tolist()
