@@ -3,7 +3,8 @@
 Merging runs as a recursive DuckDB query inside each task. Its rows are token positions; each
 round joins neighbouring tokens to the merge table and contracts every word's pair of least
 rank, leftmost first, until no word has a pair left. Most words of a corpus come again and
-again, so a worker merges each word once and remembers its ids.
+again, so a worker merges each word once and remembers its ids. Long words and whole texts are
+not remembered, so that this memory has a bound whatever the texts are like.
 """
 
 from __future__ import annotations
@@ -31,6 +32,14 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 KNOWN_WORDS = 320_000
 KEPT_WORDS = 160_000
 TEXTS_AT_ONCE = 256
+# Characters of a word that is remembered, and words that are merged together: each step of a
+# merge keeps a row for every byte of them.
+KNOWN_CHARS = 64
+WORDS_AT_ONCE = 8_000
+LONG_WORDS_AT_ONCE = 100
+
+# The split pattern always cuts a text before a space that follows something else.
+SPACE_AFTER_TEXT = regex.compile(r"(?<=\S)(?= )")
 
 # One round contracts the leftmost pair of least rank in every word. Tokens know their follower,
 # so that a round is joins alone.
@@ -110,10 +119,14 @@ class ByteBpe:
         self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
         self.db.unregister("given")
 
-    def _merge(self, pieces: list[bytes], query: str) -> dict[bytes, bytes]:
-        """Ids of each piece."""
-        if not pieces:
-            return {}
+    def _merge(self, pieces: list[bytes], query: str, at_once: int) -> dict[bytes, bytes]:
+        """Ids of each piece, of which so many are merged together."""
+        merged = {}
+        for at in range(0, len(pieces), at_once):
+            merged.update(self._merge_together(pieces[at:at + at_once], query))
+        return merged
+
+    def _merge_together(self, pieces: list[bytes], query: str) -> dict[bytes, bytes]:
         lengths = np.array([len(p) for p in pieces])
         starts = np.cumsum(lengths) - lengths
         self.db.register("pieces", pa.table({
@@ -126,20 +139,21 @@ class ByteBpe:
         ends = [0, *(4 * np.cumsum(np.bincount(merged["word"].to_numpy(), minlength=len(pieces)))).tolist()]
         return {p: ids[a:b] for p, a, b in zip(pieces, ends, ends[1:])}
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Remember the ids of chunks and of the pieces that the split pattern cuts them into."""
+    def _learn(self, chunks: set[str]) -> set[str]:
+        """Note the ids of chunks and of the pieces that the split pattern cuts them into; return all that are new."""
         pieces = {c: self.split.findall(c) for c in chunks}
         fresh = set().union(*pieces.values()).difference(self.known)
         coded = {p: p.encode("utf-8", "replace") for p in fresh}
         whole = {p: self.ranks[b].to_bytes(4, "little") for p, b in coded.items() if b in self.ranks}
         rest = sorted({b for b in coded.values() if b not in self.ranks})
-        merged = (self._merge([b for b in rest if len(b) <= LONG_WORD_BYTES], MERGE_SQL)
-                  | self._merge([b for b in rest if len(b) > LONG_WORD_BYTES], LONG_MERGE_SQL))
+        merged = (self._merge([b for b in rest if len(b) <= LONG_WORD_BYTES], MERGE_SQL, WORDS_AT_ONCE)
+                  | self._merge([b for b in rest if len(b) > LONG_WORD_BYTES], LONG_MERGE_SQL, LONG_WORDS_AT_ONCE))
         self.known.update(whole)
         self.known.update({p: merged[b] for p, b in coded.items() if b in merged})
         for chunk, cut in pieces.items():
             if len(cut) != 1:
                 self.known[chunk] = b"".join(map(self.known.__getitem__, cut))
+        return fresh | chunks
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; a null text has none."""
@@ -148,18 +162,21 @@ class ByteBpe:
         cut = [self._chunks(t or "") for t in texts]
         found = [list(map(self.known.get, chunks)) for chunks in cut]
         fresh = {c for chunks, ids in zip(cut, found) if None in ids for c, i in zip(chunks, ids) if i is None}
-        if fresh:
-            self._learn(fresh)
-        return [b"".join(map(self.known.__getitem__, chunks) if None in ids else ids) for chunks, ids in zip(cut, found)]
+        learnt = self._learn(fresh) if fresh else ()
+        coded = [b"".join(map(self.known.__getitem__, chunks) if None in ids else ids) for chunks, ids in zip(cut, found)]
+        for word in learnt:
+            if len(word) > KNOWN_CHARS:
+                del self.known[word]
+        return coded
 
     @staticmethod
     def _chunks(text: str) -> list[str]:
-        """Cut a text where the split pattern always cuts it: before a single space after other text.
+        """Cut a text where the split pattern always cuts it: before a space after other text.
 
-        Two spaces in a row are split by what follows them, so such a text stays whole.
+        Two spaces in a row are split by what follows them, so they stay together.
         """
         if "  " in text or not text:
-            return [text] if text else []
+            return SPACE_AFTER_TEXT.split(text) if text else []
         first, *rest = text.split(" ")
         return ([first] if first else []) + [" " + r for r in rest]
 

@@ -152,6 +152,17 @@ def test_bpe_matches_the_library_and_round_trips(spark, documents, ranks):
     assert [np.frombuffer(i, np.int32).tolist() for i in bpe.encode(odd)] == [plain.encode_ordinary(t) for t in odd]
 
 
+def test_bpe_remembers_words_and_not_texts(ranks):
+    """Texts with double spaces or without any are encoded right, and only words of bounded length are kept."""
+    import tiktoken
+    bpe = byte_bpe.ByteBpe(ranks)
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
+    texts = [f"{i}  two spaces,   then  three \n  and a line " * 9 for i in range(20)] + ["q1" * 300, "abc " + "x" * 500, "  ", ""]
+    got = [np.frombuffer(ids, np.int32).tolist() for ids in bpe.encode(texts) + bpe.encode(texts)]
+    assert got == [plain.encode_ordinary(t) for t in texts] * 2
+    assert max(map(len, bpe.known)) <= byte_bpe.KNOWN_CHARS
+
+
 def test_passages(spark, documents):
     df, _ = documents
     got = {(r["doc_id"], r["other"]): r for r in passages.repeated_passages(df).collect()}
