@@ -1,9 +1,9 @@
 """Byte-level BPE: texts to token ids and back, by a public rank file.
 
-Merging runs as a recursive DuckDB query inside each task. Its rows are token positions; each
-round joins neighbouring tokens to the merge table and contracts every word's pair of least
-rank, leftmost first, until no word has a pair left. Most words of a corpus come again and
-again, so a worker merges each word once and remembers its ids. Long words and whole texts are
+Merging runs inside each task, on the tokens of many words in one array. Each round contracts
+every word's pair of least rank, leftmost first, until no word has a pair left. Long words go
+through a recursive DuckDB query instead. Most words of a corpus come again and again, so a
+worker merges each word once and remembers its ids. Long words and whole texts are
 not remembered, so that this memory has a bound whatever the texts are like.
 """
 
@@ -17,6 +17,7 @@ from itertools import islice
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,32 +38,12 @@ TEXTS_AT_ONCE = 256
 KNOWN_CHARS = 64
 WORDS_AT_ONCE = 8_000
 LONG_WORDS_AT_ONCE = 100
+# Stands for a pair that makes no token; greater than any id.
+NO_ID = (1 << 31) - 1
 
 # The split pattern always cuts a text before a space that follows something else.
 SPACE_AFTER_TEXT = regex.compile(r"(?<=\S)(?= )")
 
-# One round contracts the leftmost pair of least rank in every word. Tokens know their follower,
-# so that a round is joins alone.
-MERGE_SQL = """
-WITH RECURSIVE state AS (
-  SELECT word, pos, token, lead(token) OVER w AS follows, lead(pos) OVER w AS next_pos, 0 AS step
-  FROM pieces WINDOW w AS (PARTITION BY word ORDER BY pos)
-  UNION ALL
-  (WITH best AS (
-     SELECT word, min(id::BIGINT << 32 | pos) AS pick, arg_min(next_pos, id::BIGINT << 32 | pos) AS gone
-     FROM state JOIN merges ON l = token AND r = follows GROUP BY word),
-   cut AS (
-     SELECT b.word, (pick & 4294967295)::INT AS kept, (pick >> 32)::INT AS id, gone, g.follows, g.next_pos
-     FROM best b JOIN state g ON g.word = b.word AND g.pos = b.gone)
-   SELECT s.word, s.pos, CASE WHEN s.pos = kept THEN id ELSE token END,
-          CASE WHEN s.pos = kept THEN c.follows WHEN s.next_pos = kept THEN id ELSE s.follows END,
-          CASE WHEN s.pos = kept THEN c.next_pos ELSE s.next_pos END, step + 1
-   FROM state s JOIN cut c USING (word) WHERE s.pos <> gone)
-)
-SELECT word, token FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
-ORDER BY word, pos
-"""
-
 # For long words a round contracts every pair of least rank, which gives the same tokens, as no
 # merge makes a pair of lower rank than its own. Equal neighbours ("aaa") can overlap; of a run
 # of overlapping pairs every second one is free.
@@ -92,12 +73,6 @@ SELECT word, token FROM state JOIN (SELECT word, max(step) AS step FROM state GR
 ORDER BY word, pos
 """
 
-# Ids pick their bytes from the vocabulary; an aggregate over each text's list joins them in order.
-DECODE_SQL = """
-SELECT unhex(coalesce(list_aggregate(list_select(bytes, ids), 'string_agg', ''), '')) AS text
-FROM encoded, (SELECT list(hex ORDER BY id) AS bytes FROM vocabulary) ORDER BY place
-"""
-
 
 class ByteBpe:
     """Encoder and decoder for one vocabulary, given as the content of its rank file."""
@@ -107,33 +82,74 @@ class ByteBpe:
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
                   if t[:i] in ranks and t[i:] in ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
-        self._table("merges", dict(zip("l r id".split(), np.array(merges, np.int32).T)))
-        self._table("vocabulary", {"id": np.array(list(ranks.values()), np.int32), "hex": [t.hex() for t in ranks]})
+        self.db.register("given", pa.table(dict(zip("l r id".split(), np.array(merges, np.int32).T))))
+        self.db.execute("CREATE TABLE merges AS SELECT * FROM given")
+        self.db.unregister("given")
+        merges.sort()
+        left, right, made = np.array([*merges, (max(ranks.values()) + 1, 0, 0)], np.int64).T
+        self.pairs, self.made = left << 32 | right, made
         self.ranks = ranks
+        self.tokens = pa.array([*sorted(ranks, key=ranks.get), b""], pa.binary())
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(PATTERN)
         self.known: dict[str, bytes] = {}
 
-    def _table(self, name: str, columns: dict) -> None:
-        self.db.register("given", pa.table(columns))
-        self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
-        self.db.unregister("given")
-
-    def _merge(self, pieces: list[bytes], query: str, at_once: int) -> dict[bytes, bytes]:
-        """Ids of each piece, of which so many are merged together."""
+    def _merged_ids(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The id that each two neighbours make together; NO_ID if they make none."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.made[at], NO_ID)
+
+    def _merge(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each word. A round contracts the leftmost pair of least rank in every word."""
+        if not words:
+            return {}
+        ids = [b""] * len(words)
+        lengths = np.array([len(w) for w in words])
+        number = np.arange(len(words))
+        token = self.bytes[np.frombuffer(b"".join(words), np.uint8)].astype(np.int64)
+        ends = np.cumsum(lengths)
+        pair = np.append(self._merged_ids(token[:-1], token[1:]), NO_ID)
+        pair[ends - 1] = NO_ID
+        while len(number):
+            starts = ends - lengths
+            # The place in the lower half makes the leftmost of equal pairs the least.
+            best = np.minimum.reduceat(pair << 32 | np.arange(len(pair)), starts)
+            going = best >> 32 < NO_ID
+            if not going.all():
+                settled = token.astype(np.int32).tobytes()
+                for n, a, b in zip(*(c[~going].tolist() for c in (number, 4 * starts, 4 * ends))):
+                    ids[n] = settled[a:b]
+            at = best[going] & 0xFFFFFFFF
+            token[at] = best[going] >> 32
+            keep = np.repeat(going, lengths)
+            keep[at + 1] = False
+            # What a contracted pair makes with its neighbours is looked up anew.
+            at = np.cumsum(keep)[at] - 1
+            token, pair, number, lengths = token[keep], pair[keep], number[going], lengths[going] - 1
+            ends = np.cumsum(lengths)
+            last = at == ends - 1
+            pair[at[last]] = NO_ID
+            inner, later = at[~last], at[at > ends - lengths]
+            pair[inner] = self._merged_ids(token[inner], token[inner + 1])
+            pair[later - 1] = self._merged_ids(token[later - 1], token[later])
+        return dict(zip(words, ids))
+
+    def _merge_long(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of each long word."""
         merged = {}
-        for at in range(0, len(pieces), at_once):
-            merged.update(self._merge_together(pieces[at:at + at_once], query))
+        for at in range(0, len(words), LONG_WORDS_AT_ONCE):
+            merged.update(self._merge_long_together(words[at:at + LONG_WORDS_AT_ONCE]))
         return merged
 
-    def _merge_together(self, pieces: list[bytes], query: str) -> dict[bytes, bytes]:
+    def _merge_long_together(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         lengths = np.array([len(p) for p in pieces])
         starts = np.cumsum(lengths) - lengths
         self.db.register("pieces", pa.table({
             "word": np.repeat(np.arange(len(pieces), dtype=np.int32), lengths),
             "pos": (np.arange(lengths.sum()) - np.repeat(starts, lengths)).astype(np.int32),
             "token": self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]}))
-        merged = self.db.sql(query).to_arrow_table()
+        merged = self.db.sql(LONG_MERGE_SQL).to_arrow_table()
         self.db.unregister("pieces")
         ids = merged["token"].to_numpy().astype(np.int32).tobytes()
         ends = [0, *(4 * np.cumsum(np.bincount(merged["word"].to_numpy(), minlength=len(pieces)))).tolist()]
@@ -141,18 +157,25 @@ class ByteBpe:
 
     def _learn(self, chunks: set[str]) -> set[str]:
         """Note the ids of chunks and of the pieces that the split pattern cuts them into; return all that are new."""
-        pieces = {c: self.split.findall(c) for c in chunks}
-        fresh = set().union(*pieces.values()).difference(self.known)
+        fresh, parted = set(), {}
+        for chunk in chunks:
+            cut = self.split.findall(chunk)
+            fresh.update(cut)
+            if len(cut) != 1:
+                parted[chunk] = cut
+        fresh.difference_update(self.known)
         coded = {p: p.encode("utf-8", "replace") for p in fresh}
         whole = {p: self.ranks[b].to_bytes(4, "little") for p, b in coded.items() if b in self.ranks}
         rest = sorted({b for b in coded.values() if b not in self.ranks})
-        merged = (self._merge([b for b in rest if len(b) <= LONG_WORD_BYTES], MERGE_SQL, WORDS_AT_ONCE)
-                  | self._merge([b for b in rest if len(b) > LONG_WORD_BYTES], LONG_MERGE_SQL, LONG_WORDS_AT_ONCE))
+        merged = {}
+        for at in range(0, len(rest), WORDS_AT_ONCE):
+            some = rest[at:at + WORDS_AT_ONCE]
+            merged |= self._merge([b for b in some if len(b) <= LONG_WORD_BYTES])
+            merged |= self._merge_long([b for b in some if len(b) > LONG_WORD_BYTES])
         self.known.update(whole)
         self.known.update({p: merged[b] for p, b in coded.items() if b in merged})
-        for chunk, cut in pieces.items():
-            if len(cut) != 1:
-                self.known[chunk] = b"".join(map(self.known.__getitem__, cut))
+        for chunk, cut in parted.items():
+            self.known[chunk] = b"".join(map(self.known.__getitem__, cut))
         return fresh | chunks
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -182,12 +205,11 @@ class ByteBpe:
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
         """Bytes of each text from its ids."""
-        flat = np.frombuffer(b"".join(ids), np.int32) + 1
-        offsets = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
-        self.db.register("encoded", pa.table({"place": np.arange(len(ids)), "ids": pa.ListArray.from_arrays(offsets, flat)}))
-        out = self.db.sql(DECODE_SQL).to_arrow_table().column("text").to_pylist()
-        self.db.unregister("encoded")
-        return out
+        flat = np.frombuffer(b"".join(ids), np.int32)
+        ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
+        # Ids that the vocabulary lacks stand for nothing.
+        flat = np.where((flat < 0) | (flat >= len(self.ranks)), len(self.ranks), flat)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, self.tokens.take(pa.array(flat))), b"").to_pylist()
 
 
 _LOADED: dict[str, ByteBpe] = {}

@@ -152,6 +152,18 @@ def test_bpe_matches_the_library_and_round_trips(spark, documents, ranks):
     assert [np.frombuffer(i, np.int32).tolist() for i in bpe.encode(odd)] == [plain.encode_ordinary(t) for t in odd]
 
 
+def test_bpe_merges_many_words_at_once(ranks):
+    """Words of one to 200 bytes share a merge; runs of equal letters have overlapping pairs of one rank."""
+    import tiktoken
+    bpe = byte_bpe.ByteBpe(ranks)
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
+    random = np.random.default_rng(7)
+    words = sorted({"".join(random.choice(list("aaabenrtüñ"), n)) for n in random.integers(1, 100, 3000)}
+                   | {"a" * n for n in range(1, 201)})
+    merged = bpe._merge([w.encode() for w in words])
+    assert [np.frombuffer(merged[w.encode()], np.int32).tolist() for w in words] == [plain.encode_ordinary(w) for w in words]
+
+
 def test_bpe_remembers_words_and_not_texts(ranks):
     """Texts with double spaces or without any are encoded right, and only words of bounded length are kept."""
     import tiktoken
